@@ -126,9 +126,9 @@ def apply_batch(dim: DataFrame, retained: DataFrame, batch: DataFrame, key: str,
     (key, day, sequence) already held.
     """
     touched = batch.where(F.col(key).isNotNull()).select(key).distinct()
-    kept = dim.join(touched, key, "left_anti")
-    feed = retained.unionByName(batch).join(touched, key, "left_semi")
-    return kept.unionByName(build(feed))
+    kept = dim.join(touched, key, "left_anti").select(*dim.columns)
+    feed = retained.unionByName(batch).join(touched, key, "left_semi").select(*retained.columns)
+    return kept.unionByName(build(feed)).select(*dim.columns)
 
 
 def snapshot(dim: DataFrame, as_of_day=None) -> DataFrame:

@@ -930,43 +930,74 @@ def warehouse_apply_batch(
     return _counts_frame(spark, written, STAR_TABLES)
 
 
+def replay_waves(feed: DataFrame, key: str) -> list[tuple[object, object, list]]:
+    """Group the load days of a feed into waves of consecutive days that touch disjoint keys.
+
+    Applying one day's batch rebuilds only the keys it touches, so batches of
+    days that share no key commute: applying a whole wave at once gives the
+    same state as applying its days one after another.  A day starts a new
+    wave when one of its keys was last touched on a day of the current wave.
+    Only one row per load day reaches the driver, which the calendar bounds.
+    """
+    from pyspark.sql import Window
+
+    touches = feed.where(F.col(key).isNotNull()).select(key, "Load_Date").distinct()
+    prev = F.lag("Load_Date").over(Window.partitionBy(key).orderBy("Load_Date"))
+    per_day = touches.withColumn("_prev", prev).groupBy("Load_Date").agg(F.max("_prev").alias("_last"))
+    days = feed.select("Load_Date").distinct().join(per_day, "Load_Date", "left").orderBy("Load_Date").collect()
+    waves: list[tuple[object, object, list]] = []
+    for row in days:
+        if not waves or (row._last is not None and row._last >= waves[-1][0]):
+            waves.append((row.Load_Date, row.Load_Date, [row.Load_Date]))
+        else:
+            first, _, members = waves[-1]
+            waves[-1] = (first, row.Load_Date, members + [row.Load_Date])
+    return waves
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row, ``differences``: rows whose counts differ between two frames, as bags, in one job."""
+    cols = a.columns
+    signed = a.withColumn("_s", F.lit(1)).unionByName(b.select(*cols).withColumn("_s", F.lit(-1)))
+    return signed.groupBy(*cols).agg(F.sum("_s").alias("_d")).agg(F.count_if(F.col("_d") != 0).alias("differences"))
+
+
 def scd2_replay_batches(
     spark: SparkSession, source_dir: str, as_of=AS_OF, work_dir: str | None = None, check: bool = True
 ) -> DataFrame:
     """Apply the customer feed one load day at a time, from an empty dimension, checking each step.
 
-    After each load day the state is written as a new version and the day is
-    recorded in the manifest; a restart resumes after the last recorded day.
-    With ``check`` every step is compared with a rebuild from the rows loaded
-    so far, and a difference stops the run.
+    Each distinct load day is one batch, applied in ascending order as
+    :func:`apply_batch` does.  Consecutive days that touch disjoint customers
+    commute, so they run as one Spark job (a wave); every day of a finished
+    wave is recorded in the manifest, and a restart resumes after the last
+    recorded day.  With ``check`` the state after each wave is compared with
+    a rebuild from the rows loaded so far, and a difference stops the run.
     """
     root = work_root(spark, work_dir)
     run = input_fingerprint(spark, source_dir, "replay", as_of)
     wh = Warehouse(spark, f"{root}/replay/{run}")
     spec = SPEC_BY_NAME["dim_customer"]
     feed = read_raw(spark, source_dir, "customer_feed")
-    days = [r.Load_Date for r in feed.select("Load_Date").distinct().orderBy("Load_Date").collect()]
     build = _customer_build(as_of)
+    waves = replay_waves(feed, "Customer_ID")
     published = wh.published()
-    done_days = sorted(k for k in published if k.startswith("day="))
-    state = wh.read_path(published[done_days[-1]][0], spec) if done_days else None
-    retained = feed.limit(0)
-    start = 0
-    if done_days:
-        last = done_days[-1][4:]
-        start = next(i for i, d in enumerate(days) if str(d) == last) + 1
-        retained = feed.where(F.col("Load_Date") <= F.lit(days[start - 1]))
-    for day in days[start:]:
-        batch = feed.where(F.col("Load_Date") == F.lit(day))
-        new_state = build(batch) if state is None else apply_batch(state, retained, batch, "Customer_ID", build)
-        path, n = wh.write(new_state, "dim_customer", f"day={day}", spec=spec)
+    state = None
+    for first, last, members in waves:
+        done = f"day={last}"
+        if done in published:
+            state = wh.read_path(published[done][0], spec)
+            continue
+        loaded = feed.where(F.col("Load_Date") < F.lit(first))
+        batch = feed.where((F.col("Load_Date") >= F.lit(first)) & (F.col("Load_Date") <= F.lit(last)))
+        new_state = build(batch) if state is None else apply_batch(state, loaded, batch, "Customer_ID", build)
+        path, n = wh.write(new_state, "dim_customer", f"wave={last}", spec=spec)
         state = wh.read_path(path, spec)
-        retained = feed.where(F.col("Load_Date") <= F.lit(day))
         if check:
-            rebuilt = build(retained)
-            if state.exceptAll(rebuilt).limit(1).count() or rebuilt.exceptAll(state).limit(1).count():
-                raise AssertionError(f"state after load day {day} differs from a rebuild")
-        wh.publish(f"day={day}", {f"day={day}": (path, n)})
+            rebuilt = build(feed.where(F.col("Load_Date") <= F.lit(last)))
+            if same_rows(state, rebuilt).first().differences:
+                raise AssertionError(f"state after load day {last} differs from a rebuild")
+        wh.publish(f"wave={last}", {f"day={d}": (path, n) for d in members})
     return state if state is not None else build(feed)
 
 

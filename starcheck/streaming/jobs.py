@@ -15,12 +15,23 @@ from starcheck.sources.sinks import Warehouse
 from starcheck.sources.staging import read_raw, table_path
 
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """A folder streams every file that lands in it; a single file is matched by a one-name glob."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
+    return path
+
+
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's Parquet files under its declared schema; new files are picked up as they land."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, path))
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -177,38 +188,41 @@ def daily_sales_by_country_stream(
 ) -> DataFrame:
     """Daily order counts and amounts per country, updated as orders arrive, late rows included.
 
-    Each batch's rows are kept by order day; the days a batch touches are then
-    aggregated again from their kept rows, with exact repeats counted once,
-    and written over their previous figures.
+    Each batch's rows are kept, folded by order month and batch id.  The
+    months a batch touches are then aggregated again from their kept rows,
+    with exact repeats counted once however far apart they arrived, and
+    written over their previous figures; other months are not touched.
     """
     state = _state_root(spark, "daily_sales", work_dir, state_dir)
     countries = customer_country(read_raw(spark, source_dir, "stg_customer"))
     rows_path, days_path = f"{state}/rows", f"{state}/days"
     order_cols = RAW_SCHEMAS["stg_order"].fieldNames()
+    month = F.trunc(F.to_date("Order_Date"), "month")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(F.col("Order_ID").isNotNull() & F.col("Order_Date").isNotNull()).withColumn(
-            "order_day", F.to_date("Order_Date")
+            "order_month", month
         )
         valid.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("order_day", "batch_id").parquet(rows_path)
-        touched = [r.order_day for r in valid.select("order_day").distinct().collect()]
+        ).partitionBy("order_month", "batch_id").parquet(rows_path)
+        # The months touched: at most one per calendar month, a bounded list.
+        touched = [r.order_month for r in valid.select("order_month").distinct().collect()]
         if not touched:
             return
-        kept = spark.read.parquet(rows_path).where(F.col("order_day").isin(touched))
-        distinct = kept.select(*order_cols, "order_day").distinct()
+        kept = spark.read.parquet(rows_path).where(F.col("order_month").isin(touched))
+        distinct = kept.select(*order_cols, "order_month").distinct()
         daily = (
             distinct.join(countries, "Customer_ID", "left")
-            .groupBy("order_day", "Country_ISO")
+            .groupBy("order_month", F.to_date("Order_Date").alias("order_day"), "Country_ISO")
             .agg(F.count(F.lit(1)).cast("bigint").alias("order_rows"), F.sum("Amount").alias("amount"))
         )
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_day").parquet(
+        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(
             days_path
         )
 
     src = source_path or table_path(source_dir, "stg_order")
     run_stream(read_stream(spark, src, "stg_order", max_files_per_trigger), handle, f"{state}/_checkpoint")
     return spark.read.schema(
-        "Country_ISO STRING, order_rows BIGINT, amount DECIMAL(38,9), order_day DATE"
+        "order_day DATE, Country_ISO STRING, order_rows BIGINT, amount DECIMAL(38,9), order_month DATE"
     ).parquet(days_path).select("order_day", "Country_ISO", "order_rows", "amount")
