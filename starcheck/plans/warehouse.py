@@ -981,24 +981,31 @@ def scd2_replay_batches(
     feed = read_raw(spark, source_dir, "customer_feed")
     build = _customer_build(as_of)
     waves = replay_waves(feed, "Customer_ID")
-    published = wh.published()
+    recorded = wh.published()
+    if "dim_customer" in recorded:
+        return wh.read_path(recorded["dim_customer"][0], spec)
     state = None
     for first, last, members in waves:
         done = f"day={last}"
-        if done in published:
-            state = wh.read_path(published[done][0], spec)
+        if done in recorded:
+            state = spark.read.parquet(recorded[done][0])
             continue
         loaded = feed.where(F.col("Load_Date") < F.lit(first))
         batch = feed.where((F.col("Load_Date") >= F.lit(first)) & (F.col("Load_Date") <= F.lit(last)))
         new_state = build(batch) if state is None else apply_batch(state, loaded, batch, "Customer_ID", build)
-        path, n = wh.write(new_state, "dim_customer", f"wave={last}", spec=spec)
-        state = wh.read_path(path, spec)
+        # Intermediate states are plain files; only the final one gets the table layout.
+        path = f"{wh.root}/states/wave={last}"
+        new_state.write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path)
         if check:
             rebuilt = build(feed.where(F.col("Load_Date") <= F.lit(last)))
             if same_rows(state, rebuilt).first().differences:
                 raise AssertionError(f"state after load day {last} differs from a rebuild")
-        wh.publish(f"wave={last}", {f"day={d}": (path, n) for d in members})
-    return state if state is not None else build(feed)
+        wh.publish(f"wave={last}", {f"day={d}": (path, -1) for d in members})
+    final = state if state is not None else build(feed)
+    path, n = wh.write(final, "dim_customer", "final", spec=spec)
+    wh.publish("final", {"dim_customer": (path, n)})
+    return wh.read_path(path, spec)
 
 
 # -- status refresh and feed intake -------------------------------------------------

@@ -12,6 +12,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Size shuffle partitions by bytes rather than by core count, so small
+    # tables are not spread over many tiny tasks and files.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     # Day-partitioned history tables have thousands of folders; list them with
@@ -27,8 +30,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starcheck") -> SparkSession:
-    """A local session for tests and single-machine runs; the web UI stays off."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "starcheck", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session for tests and single-machine runs; the web UI stays off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` when the installation
+    does not already name a shared folder.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -39,6 +48,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starc
     )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
+    if checkpoint_dir and not SparkSession.getActiveSession():
+        from pyspark import SparkConf
+
+        if not SparkConf().get("spark.checkpoint.dir", None):
+            builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

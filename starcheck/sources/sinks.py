@@ -34,11 +34,14 @@ def guard_not_null(df: DataFrame, columns) -> DataFrame:
 
 
 def lay_out(df: DataFrame, spec: TableSpec | None = None, partition_by=(), sort_by=()) -> DataFrame:
-    """Cluster rows for the write: range-partition on the layout keys, then sort within tasks.
-
-    Range partitioning spreads one heavy partition value (a day or month that
-    holds much of the data) over several tasks, keeps each task's output to a
-    few folders, and sorts files so that Parquet statistics can skip row groups.
+    """Cluster rows for the write and sort them within each task.
+
+    A table with partition folders is rebalanced on its partition columns:
+    adaptive execution merges small partitions into files of the advisory
+    size and splits a heavy partition value (a month holding much of the
+    data) over several tasks.  A table without folders is range-partitioned
+    on its sort keys, so files cover disjoint key ranges.  Either way rows are
+    sorted within files, so Parquet statistics can skip row groups.
     """
     if not partition_by and spec is not None:
         partition_by = tuple(name for name, _ in spec.partition_columns())
@@ -46,6 +49,8 @@ def lay_out(df: DataFrame, spec: TableSpec | None = None, partition_by=(), sort_
     keys = [*partition_by, *sort_by]
     if not keys:
         return df
+    if partition_by:
+        return df.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 

@@ -8,9 +8,9 @@ from starcheck.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=8, app="starcheck-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starcheck-ckpt-"))
+    session = local_session(
+        cores=4, shuffle_partitions=8, app="starcheck-tests", checkpoint_dir=tempfile.mkdtemp(prefix="starcheck-ckpt-")
+    )
     yield session
 
 
