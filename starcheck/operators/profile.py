@@ -107,6 +107,57 @@ def column_stats(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def approx_distinct(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++), one pass per table."""
-    stats = _per_column(tables, lambda df, f: {"approx_distinct": F.approx_count_distinct(_q(f.name), rsd)})
-    return stats.select("table_name", "column_name", F.col("approx_distinct").cast("double"))
+    """Estimated distinct non-NULL values per column, with HyperLogLog++.
+
+    Each table is read once and laid out long, one row per (column, value
+    hash), so every column gets one sketch in its own group.  Keeping many
+    precise sketches side by side in one aggregation row is far slower.
+    Values are hashed to 64 bits first, so columns of any type share one sketch
+    type; hash collisions are negligible next to the sketch's own error.
+    """
+    parts = []
+    for name, df in tables.items():
+        cells = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.when(_q(f.name).isNotNull(), F.xxhash64(_q(f.name))).alias("h"),
+                    )
+                    for f in df.schema.fields
+                ]
+            )
+        ).alias("cell")
+        parts.append(
+            df.select(F.lit(name).alias("table_name"), cells)
+            .select("table_name", "cell.*")
+            .groupBy("table_name", "column_name")
+            .agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table."""
+    return reduce(
+        DataFrame.unionByName,
+        [df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")) for n, df in tables.items()],
+    )
+
+
+def null_counts(tables: dict[str, DataFrame], columns: dict[str, tuple[str, ...]]) -> DataFrame:
+    """NULL count and row count of chosen columns, one aggregate per table."""
+    parts = []
+    for name, df in tables.items():
+        cols = columns[name]
+        agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_q(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)])
+        structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("null_count")) for i, c in enumerate(cols)]
+        parts.append(
+            agg.select(F.lit(name).alias("table_name"), F.col("_rows").alias("total_count"), F.inline(F.array(*structs))).select(
+                "table_name",
+                "column_name",
+                F.col("null_count").cast("bigint"),
+                F.col("total_count").cast("bigint"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

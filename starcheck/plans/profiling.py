@@ -91,3 +91,46 @@ COLUMN_STATS_SQL = " UNION ALL ".join(
     for t in STAGING
     for c, dt in _declared(t)
 )
+
+
+# -- parts of the profile, each on its own ------------------------------------------
+# The columns the extract profile measures NULLs in: the required and key
+# columns of the three base extracts.
+MEASURED_COLUMNS = {
+    "stg_customer": ("Customer_ID", "First", "Last", "Age", "Country"),
+    "stg_order": ("Order_ID", "Item", "Amount", "Customer_ID"),
+    "stg_shipping": ("Shipping_ID", "Status", "Customer_ID"),
+}
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The column catalog of the three extracts, from their schemas; reads no data."""
+    return prof.column_catalog(spark, read_all(spark, source_dir, list(PROFILED)))
+
+
+def profile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per extract, repeats included."""
+    t = read_all(spark, source_dir, list(PROFILED))
+    return prof.row_counts(t)
+
+
+def profile_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs and rows for the measured columns of each extract, one aggregate per table."""
+    t = read_all(spark, source_dir, list(PROFILED))
+    return prof.null_counts(t, MEASURED_COLUMNS)
+
+
+CATALOG_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{dt.simpleString()}' AS data_type, 'YES' AS is_nullable"
+    for t in PROFILED
+    for c, dt in _declared(t)
+)
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in PROFILED
+)
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(*) AS BIGINT) AS total_count FROM {t}"
+    for t, cols in MEASURED_COLUMNS.items()
+    for c in cols
+)

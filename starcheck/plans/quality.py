@@ -225,7 +225,6 @@ def dq_configurable_rules(spark: SparkSession, source_dir: str, config: list[dic
     return run_checks(read_all(spark, source_dir), suite, run_ts)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["COUNTERS", "write_log"]
 
 
 # -- reference SQL (DuckDB), used by the tests to check the jobs above ----------
@@ -425,3 +424,92 @@ CHANGE_FEED_CHECKS_SQL = (
     + "\nUNION ALL\n"
     + _feed_checks_sql("product_feed", "Product_ID", "Product_Name, Cost")
 )
+
+
+# -- each rule of the quality run on its own --------------------------------------------
+def _one_rule(spark: SparkSession, source_dir: str, checks_for: TableChecks, index: int) -> DataFrame:
+    """One rule of a table's checks, counted alone: a single row with its counter."""
+    tables = read_all(spark, source_dir, ["stg_customer", "stg_order", "stg_shipping"])
+    rule = checks_for.rules[index]
+    counts = count_rules(tables[checks_for.table], (rule,), tables).where(F.col("counter") == rule.counter)
+    return counts.agg(F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias(rule.counter))
+
+
+def dq_customer_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows with a NULL Customer_ID, First, Last or Age."""
+    return _one_rule(spark, source_dir, customer_checks(), 0)
+
+
+def dq_customer_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer_ID values held by several rows, NULL being one value."""
+    return _one_rule(spark, source_dir, customer_checks(), 1)
+
+
+def dq_customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows with Age below 0 or above 120."""
+    return _one_rule(spark, source_dir, customer_checks(), 2)
+
+
+def dq_order_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows with a NULL Order_ID, Customer_ID or Amount."""
+    return _one_rule(spark, source_dir, order_checks(), 0)
+
+
+def dq_order_referential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows whose customer matches no customer row, NULL included."""
+    return _one_rule(spark, source_dir, order_checks(), 1)
+
+
+def dq_order_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order_ID values held by several rows, NULL being one value."""
+    return _one_rule(spark, source_dir, order_checks(), 2)
+
+
+def dq_order_amount_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows with Amount zero or negative."""
+    return _one_rule(spark, source_dir, order_checks(), 3)
+
+
+def dq_shipping_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows with a NULL Shipping_ID, Customer_ID or Status."""
+    return _one_rule(spark, source_dir, shipping_checks(), 0)
+
+
+def dq_shipping_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows whose Status is neither Pending nor Delivered, exactly."""
+    return _one_rule(spark, source_dir, shipping_checks(), 1)
+
+
+def dq_shipping_referential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows whose customer matches no customer row, NULL included."""
+    return _one_rule(spark, source_dir, shipping_checks(), 2)
+
+
+def dq_shipping_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipping_ID values held by several rows, NULL being one value."""
+    return _one_rule(spark, source_dir, shipping_checks(), 3)
+
+
+def dq_shipping_link(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipment-to-order link counter alone."""
+    return _one_rule(spark, source_dir, shipping_checks(), 4)
+
+
+def _counter_sql(counter: str, label: str) -> str:
+    return f"SELECT {counter} FROM ({QUALITY_LOG_SQL}) WHERE table_name = '{label}'"
+
+
+RULE_SQL = {
+    "dq_customer_completeness": _counter_sql("completeness_errors", "Customer"),
+    "dq_customer_uniqueness": _counter_sql("uniqueness_errors", "Customer"),
+    "dq_customer_age_range": _counter_sql("range_errors", "Customer"),
+    "dq_order_completeness": _counter_sql("completeness_errors", "Order"),
+    "dq_order_referential": _counter_sql("referential_errors", "Order"),
+    "dq_order_uniqueness": _counter_sql("uniqueness_errors", "Order"),
+    "dq_order_amount_range": _counter_sql("range_errors", "Order"),
+    "dq_shipping_completeness": _counter_sql("completeness_errors", "Shipping"),
+    "dq_shipping_domain": _counter_sql("domain_errors", "Shipping"),
+    "dq_shipping_referential": _counter_sql("referential_errors", "Shipping"),
+    "dq_shipping_uniqueness": _counter_sql("uniqueness_errors", "Shipping"),
+    "dq_shipping_link": _counter_sql("ship_order_link_errors", "Shipping"),
+}

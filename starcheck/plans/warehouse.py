@@ -1107,3 +1107,46 @@ def customer_snapshot_to_feed(
     rows = snapshot_to_feed(read_raw(spark, source_dir, "stg_customer"), feed, load_date).checkpoint()
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Load_Date").parquet(feed_path)
     return rows
+
+
+# -- catalog ----------------------------------------------------------------------
+NAMESPACES = {
+    "sales_dim": ("Dimensions of the sales star", ("dim_country", "dim_product", "dim_customer", "dim_ship_status")),
+    "sales_fact": ("Facts of the sales star", ("fact_sales", "bridge_order_product")),
+}
+
+
+def create_tables(spark: SparkSession, root: str, specs=STAR_SPECS) -> DataFrame:
+    """Create the two namespaces and the six typed, described star tables; existing ones are left alone.
+
+    Tables are Parquet tables at ``root``.  Keys cannot be declared on file
+    tables, so they stay in the table specs and are checked by the audit jobs.
+    Returns the column listing of the tables, read back from the catalog.
+    """
+    by_name = {s.name: s for s in specs}
+    rows = []
+    for db, (comment, tables) in NAMESPACES.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} COMMENT '{comment}' LOCATION '{root}/{db}'")
+        for name in tables:
+            spec = by_name[name]
+            cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in spec.struct().fields]
+            part_cols = [f"`{n}` date" for n, expr in spec.partition_columns() if expr is not None]
+            partitions = [n for n, _ in spec.partition_columns()]
+            ddl = (
+                f"CREATE TABLE IF NOT EXISTS {db}.{name} ({', '.join(cols + part_cols)}) USING parquet "
+                + (f"PARTITIONED BY ({', '.join(partitions)}) " if partitions and name != "fact_sales" else "")
+                + f"LOCATION '{root}/{db}/{name}' COMMENT '{spec.comment}'"
+            )
+            if name == "fact_sales":
+                ddl = ddl.replace(") USING parquet", ", `order_month` date) USING parquet PARTITIONED BY (order_month)")
+            spark.sql(ddl)
+            for c in spark.catalog.listColumns(f"{db}.{name}"):
+                rows.append((db, name, c.name, c.dataType, bool(c.isPartition)))
+    return spark.createDataFrame(
+        rows, "database STRING, table_name STRING, column_name STRING, data_type STRING, is_partition BOOLEAN"
+    )
+
+
+def warehouse_create(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Create the star's namespaces and tables under the work folder and list their columns."""
+    return create_tables(spark, f"{work_root(spark, work_dir)}/catalog")
