@@ -969,9 +969,9 @@ def scd2_replay_batches(
 
     Each distinct load day is one batch, applied in ascending order as
     :func:`apply_batch` does.  Consecutive days that touch disjoint customers
-    commute, so they run as one Spark job (a wave); every day of a finished
-    wave is recorded in the manifest, and a restart resumes after the last
-    recorded day.  With ``check`` the state after each wave is compared with
+    commute, so they run as one Spark job (a wave).  A wave's committed state
+    folder records all of its load days, and a restart resumes after the last
+    recorded wave.  With ``check`` the state after each wave is compared with
     a rebuild from the rows loaded so far, and a difference stops the run.
     """
     root = work_root(spark, work_dir)
@@ -985,23 +985,24 @@ def scd2_replay_batches(
     if "dim_customer" in recorded:
         return wh.read_path(recorded["dim_customer"][0], spec)
     state = None
+    schema = None
     for first, last, members in waves:
-        done = f"day={last}"
-        if done in recorded:
-            state = spark.read.parquet(recorded[done][0])
+        # A wave's state folder, once committed, records every load day of the wave.
+        path = f"{wh.root}/states/wave={last}"
+        if wh._exists(f"{path}/_SUCCESS"):
+            state = spark.read.parquet(path)
             continue
         loaded = feed.where(F.col("Load_Date") < F.lit(first))
         batch = feed.where((F.col("Load_Date") >= F.lit(first)) & (F.col("Load_Date") <= F.lit(last)))
         new_state = build(batch) if state is None else apply_batch(state, loaded, batch, "Customer_ID", build)
+        schema = schema or new_state.schema
         # Intermediate states are plain files; only the final one gets the table layout.
-        path = f"{wh.root}/states/wave={last}"
         new_state.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
+        state = spark.read.schema(schema).parquet(path)
         if check:
             rebuilt = build(feed.where(F.col("Load_Date") <= F.lit(last)))
             if same_rows(state, rebuilt).first().differences:
                 raise AssertionError(f"state after load day {last} differs from a rebuild")
-        wh.publish(f"wave={last}", {f"day={d}": (path, -1) for d in members})
     final = state if state is not None else build(feed)
     path, n = wh.write(final, "dim_customer", "final", spec=spec)
     wh.publish("final", {"dim_customer": (path, n)})
@@ -1091,24 +1092,36 @@ def customer_snapshot_to_feed(
 ) -> DataFrame:
     """Turn the customer extract into feed rows for ``load_date`` and append them to the customer feed.
 
-    The feed kept by the library is partitioned by load day and starts as a
-    copy of the source feed.  The rows of ``load_date`` replace that day's
-    folder, so running the intake again for the same day does not add rows
-    twice; their sequence numbers continue after the other days' greatest.
+    Appended rows are kept in their own folder, partitioned by load day; the
+    customer feed is the source feed together with that folder (see
+    :func:`customer_feed_with_intake`).  The rows of ``load_date`` replace
+    that day's folder, so running the intake again for the same day does not
+    add rows twice, and their sequence numbers continue after the greatest of
+    every other row of the feed.
     """
     from starcheck.plans.model import SNAPSHOT_LOAD_DATE
 
     load_date = load_date or SNAPSHOT_LOAD_DATE
-    feed_path = feed_path or f"{work_root(spark, work_dir)}/feeds/customer_feed_intake"
-    wh = Warehouse(spark, feed_path)
-    if not wh._exists(f"{feed_path}/_SUCCESS"):
-        read_raw(spark, source_dir, "customer_feed").write.mode("overwrite").partitionBy("Load_Date").parquet(feed_path)
-    feed = spark.read.parquet(feed_path).where(F.col("Load_Date") != F.lit(load_date))
+    feed_path = feed_path or _intake_path(spark, source_dir, work_dir)
+    feed = customer_feed_with_intake(spark, source_dir, feed_path).where(F.col("Load_Date") != F.lit(load_date))
     rows = snapshot_to_feed(read_raw(spark, source_dir, "stg_customer"), feed, load_date).checkpoint()
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Load_Date").parquet(feed_path)
     return rows
 
 
+def _intake_path(spark, source_dir, work_dir=None) -> str:
+    return f"{work_root(spark, work_dir)}/feeds/{input_fingerprint(spark, source_dir, 'intake')}/customer_feed"
+
+
+def customer_feed_with_intake(spark: SparkSession, source_dir: str, feed_path: str | None = None, work_dir=None) -> DataFrame:
+    """The customer feed: the source feed plus the rows appended by snapshot intakes."""
+    feed = read_raw(spark, source_dir, "customer_feed")
+    feed_path = feed_path or _intake_path(spark, source_dir, work_dir)
+    if not Warehouse(spark, feed_path)._exists(feed_path):
+        return feed
+    return feed.unionByName(spark.read.schema(feed.schema).parquet(feed_path).select(*feed.columns))
+
+
 # -- catalog ----------------------------------------------------------------------
 NAMESPACES = {
     "sales_dim": ("Dimensions of the sales star", ("dim_country", "dim_product", "dim_customer", "dim_ship_status")),
