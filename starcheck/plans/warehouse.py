@@ -25,7 +25,7 @@ from starcheck.operators.scd2 import (
     snapshot,
 )
 from starcheck.plans.model import AS_OF, AUDIT_DATE, CUT1, CUT2, FROM_MONTH, SNAPSHOT_DATE, TO_MONTH, work_root
-from starcheck.session import new_run_id, shared_dir
+from starcheck.session import cut_lineage, new_run_id, shared_dir
 from starcheck.sources.schemas import BIGINT, MONEY, SPEC_BY_NAME, STAR_SPECS, STRING, WALL_CLOCK, TableSpec, schema
 from starcheck.sources.sinks import Warehouse
 from starcheck.sources.staging import read_all, read_raw, table_path
@@ -145,14 +145,14 @@ def build_star(
     read = {n: wh.read_path(p, SPEC_BY_NAME[n]) for n, (p, _) in written.items()}
 
     resolved = star.resolve_orders(t["stg_order"], read["dim_customer"], t["stg_customer"], read["dim_ship_status"])
-    resolved = resolved.checkpoint()
+    resolved = cut_lineage(resolved)
     written["fact_sales"] = _write_fact(wh, star.fact_from_resolved(resolved), run_id)
     written["fact_sales_rejects"] = wh.write(
         star.fact_rejects_from_resolved(t["stg_order"], resolved), "fact_sales_rejects", run_id, spec=REJECT_SPECS["fact_sales_rejects"]
     )
     fact = wh.read_path(written["fact_sales"][0], SPEC_BY_NAME["fact_sales"])
 
-    lines = star.resolve_lines(t["stg_order_line"], fact, read["dim_product"]).checkpoint()
+    lines = cut_lineage(star.resolve_lines(t["stg_order_line"], fact, read["dim_product"]))
     written["bridge_order_product"] = wh.write(
         star.bridge_from_resolved(lines), "bridge_order_product", run_id, spec=SPEC_BY_NAME["bridge_order_product"]
     )
@@ -894,7 +894,9 @@ def warehouse_apply_batch(
         orders.join(touched_customers, "Customer_ID", "left_semi").where(F.col("Order_ID").isNotNull()).select("Order_ID").distinct()
     )
     redo_orders = orders.join(touched_ids, "Order_ID", "left_semi")
-    resolved = star.resolve_orders(redo_orders, dims["dim_customer"], t["stg_customer"], old["dim_ship_status"]).checkpoint()
+    resolved = cut_lineage(
+        star.resolve_orders(redo_orders, dims["dim_customer"], t["stg_customer"], old["dim_ship_status"])
+    )
     fact = old["fact_sales"].join(touched_ids, "Order_ID", "left_anti").unionByName(star.fact_from_resolved(resolved))
     rejects = (
         old["fact_sales_rejects"]
@@ -915,7 +917,7 @@ def warehouse_apply_batch(
         .distinct()
     )
     redo_lines = lines.join(line_orders, "Order_ID", "left_semi")
-    lres = star.resolve_lines(redo_lines, new_fact, dims["dim_product"]).checkpoint()
+    lres = cut_lineage(star.resolve_lines(redo_lines, new_fact, dims["dim_product"]))
     bridge = old["bridge_order_product"].join(line_orders, "Order_ID", "left_anti").unionByName(star.bridge_from_resolved(lres))
     brejects = (
         old["bridge_rejects"]
@@ -1038,7 +1040,7 @@ def refresh_fact_status(
         .select("order_month")
         .distinct()
     )
-    rewrite = refreshed.join(F.broadcast(changed), "order_month", "left_semi").checkpoint()
+    rewrite = cut_lineage(refreshed.join(F.broadcast(changed), "order_month", "left_semi"))
     if rewrite.take(1):
         from starcheck.sources.sinks import lay_out
 
@@ -1104,7 +1106,7 @@ def customer_snapshot_to_feed(
     load_date = load_date or SNAPSHOT_LOAD_DATE
     feed_path = feed_path or _intake_path(spark, source_dir, work_dir)
     feed = customer_feed_with_intake(spark, source_dir, feed_path).where(F.col("Load_Date") != F.lit(load_date))
-    rows = snapshot_to_feed(read_raw(spark, source_dir, "stg_customer"), feed, load_date).checkpoint()
+    rows = cut_lineage(snapshot_to_feed(read_raw(spark, source_dir, "stg_customer"), feed, load_date))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Load_Date").parquet(feed_path)
     return rows
 

@@ -76,3 +76,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A fresh identifier for one run of a job."""
     return uuid.uuid4().hex[:16]
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    A reliable checkpoint survives the loss of executors, unlike a local one,
+    and lets two writes of one intermediate result read it instead of
+    recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
