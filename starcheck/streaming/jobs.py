@@ -109,30 +109,42 @@ def order_quality_result(spark: SparkSession, state: str) -> DataFrame:
 
 
 # -- histories ---------------------------------------------------------------------
+RETAINED_BUCKETS = 64
+
+
 def _history_stream(spark, source_dir, table, key, build, spec_name, name, source_path, state_dir, work_dir, mft):
-    """Maintain a history dimension from a stream of feed rows, rebuilding only the keys each batch touches."""
+    """Maintain a history dimension from a stream of feed rows, rebuilding only the keys each batch touches.
+
+    Feed rows are retained by key-hash bucket and batch id, so a batch reads
+    back only the buckets its keys fall in; the list of touched buckets that
+    reaches the driver is bounded by the bucket count.
+    """
     state = _state_root(spark, name, work_dir, state_dir)
     wh = Warehouse(spark, f"{state}/tables")
     spec = SPEC_BY_NAME[spec_name]
     schema = RAW_SCHEMAS[table]
+    retained_path = f"{state}/retained"
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(RETAINED_BUCKETS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         published = wh.published()
-        retained_path = f"{state}/retained"
-        retained = (
-            spark.read.schema(schema).parquet(retained_path).where(F.col("batch_id") != batch_id).drop("batch_id")
-            if "retained" in published
-            else spark.createDataFrame([], schema)
-        )
         batch = batch.select(*schema.fieldNames())
         if spec_name in published:
+            touched = [r._bucket for r in batch.select(bucket.alias("_bucket")).distinct().collect()]
+            retained = (
+                spark.read.parquet(retained_path)
+                .where(F.col("_bucket").isin(touched) & (F.col("batch_id") != batch_id))
+                .select(*schema.fieldNames())
+            )
             dim = wh.read_path(published[spec_name][0], spec)
             new_dim = apply_batch(dim, retained, batch, key, build)
         else:
             new_dim = build(batch)
         path, n = wh.write(new_dim, spec_name, f"batch={batch_id}", spec=spec)
-        _write_batch(batch, retained_path, batch_id)
-        wh.publish(f"batch={batch_id}", {spec_name: (path, n), "retained": (retained_path, -1)})
+        batch.withColumn("_bucket", bucket).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("_bucket", "batch_id").parquet(retained_path)
+        wh.publish(f"batch={batch_id}", {spec_name: (path, n)})
 
     src = source_path or table_path(source_dir, table)
     run_stream(read_stream(spark, src, table, mft), handle, f"{state}/_checkpoint")
