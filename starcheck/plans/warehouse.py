@@ -970,42 +970,50 @@ def scd2_replay_batches(
     """Apply the customer feed one load day at a time, from an empty dimension, checking each step.
 
     Each distinct load day is one batch, applied in ascending order as
-    :func:`apply_batch` does.  Consecutive days that touch disjoint customers
-    commute, so they run as one Spark job (a wave).  A wave's committed state
-    folder records all of its load days, and a restart resumes after the last
-    recorded wave.  With ``check`` the state after each wave is compared with
-    a rebuild from the rows loaded so far, and a difference stops the run.
+    :func:`apply_batch` does: the customers a batch touches are rebuilt from
+    all their rows loaded so far, the others keep their versions.
+    Consecutive days that touch disjoint customers commute, so they run as
+    one Spark job (a wave).  A wave writes only the rebuilt versions of the
+    customers it touches, as a delta; the state after any wave is, per
+    customer, the versions of the latest delta that touched it, so a wave's
+    cost follows its batch rather than the size of the dimension.  A wave's
+    committed delta records all of its load days, and a restart resumes
+    after the last recorded wave.  With ``check`` the state after each wave
+    is compared with a rebuild from the rows loaded so far, and a difference
+    stops the run.
     """
     root = work_root(spark, work_dir)
     run = input_fingerprint(spark, source_dir, "replay", as_of)
     wh = Warehouse(spark, f"{root}/replay/{run}")
     spec = SPEC_BY_NAME["dim_customer"]
+    key = "Customer_ID"
     feed = read_raw(spark, source_dir, "customer_feed")
     build = _customer_build(as_of)
-    waves = replay_waves(feed, "Customer_ID")
     recorded = wh.published()
     if "dim_customer" in recorded:
         return wh.read_path(recorded["dim_customer"][0], spec)
-    state = None
-    schema = None
-    for first, last, members in waves:
-        # A wave's state folder, once committed, records every load day of the wave.
-        path = f"{wh.root}/states/wave={last}"
+    deltas = f"{wh.root}/deltas"
+    columns = spec.column_names()
+
+    def state_through(last) -> DataFrame:
+        held = spark.read.parquet(deltas).where(F.col("wave") <= F.lit(last))
+        latest = held.groupBy(key).agg(F.max("wave").alias("wave"))
+        return held.join(latest, [key, "wave"], "left_semi").select(*columns)
+
+    last = None
+    for first, last, _members in replay_waves(feed, key):
+        path = f"{deltas}/wave={last}"
         if wh._exists(f"{path}/_SUCCESS"):
-            state = spark.read.parquet(path)
             continue
-        loaded = feed.where(F.col("Load_Date") < F.lit(first))
         batch = feed.where((F.col("Load_Date") >= F.lit(first)) & (F.col("Load_Date") <= F.lit(last)))
-        new_state = build(batch) if state is None else apply_batch(state, loaded, batch, "Customer_ID", build)
-        schema = schema or new_state.schema
-        # Intermediate states are plain files; only the final one gets the table layout.
-        new_state.write.mode("overwrite").parquet(path)
-        state = spark.read.schema(schema).parquet(path)
+        touched = batch.where(F.col(key).isNotNull()).select(key).distinct()
+        loaded = feed.where(F.col("Load_Date") <= F.lit(last)).join(touched, key, "left_semi")
+        build(loaded).write.mode("overwrite").parquet(path)
         if check:
             rebuilt = build(feed.where(F.col("Load_Date") <= F.lit(last)))
-            if same_rows(state, rebuilt).first().differences:
+            if same_rows(state_through(last), rebuilt).first().differences:
                 raise AssertionError(f"state after load day {last} differs from a rebuild")
-    final = state if state is not None else build(feed)
+    final = state_through(last) if last is not None else build(feed)
     path, n = wh.write(final, "dim_customer", "final", spec=spec)
     wh.publish("final", {"dim_customer": (path, n)})
     return wh.read_path(path, spec)
