@@ -115,43 +115,53 @@ RETAINED_BUCKETS = 64
 def _history_stream(spark, source_dir, table, key, build, spec_name, name, source_path, state_dir, work_dir, mft):
     """Maintain a history dimension from a stream of feed rows, rebuilding only the keys each batch touches.
 
-    Feed rows are retained by key-hash bucket and batch id, so a batch reads
-    back only the buckets its keys fall in; the list of touched buckets that
-    reaches the driver is bounded by the bucket count.
+    Feed rows are retained by key-hash bucket and batch id.  A batch reads
+    back only the buckets its keys fall in, rebuilds the touched keys from
+    their retained rows and its own, and writes just those keys' versions
+    as its delta.  The dimension is, per key, the versions of the latest
+    delta holding that key.  A batch run again after a failure replaces its
+    own delta and retained rows, so nothing is applied twice.
     """
     state = _state_root(spark, name, work_dir, state_dir)
-    wh = Warehouse(spark, f"{state}/tables")
     spec = SPEC_BY_NAME[spec_name]
     schema = RAW_SCHEMAS[table]
-    retained_path = f"{state}/retained"
+    retained_path, deltas_path = f"{state}/retained", f"{state}/deltas"
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(RETAINED_BUCKETS))
+    probe = Warehouse(spark, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        published = wh.published()
         batch = batch.select(*schema.fieldNames())
-        if spec_name in published:
+        rows = batch
+        if probe._exists(retained_path):
+            # The touched buckets: at most RETAINED_BUCKETS values reach the driver.
             touched = [r._bucket for r in batch.select(bucket.alias("_bucket")).distinct().collect()]
             retained = (
                 spark.read.parquet(retained_path)
                 .where(F.col("_bucket").isin(touched) & (F.col("batch_id") != batch_id))
                 .select(*schema.fieldNames())
             )
-            dim = wh.read_path(published[spec_name][0], spec)
-            new_dim = apply_batch(dim, retained, batch, key, build)
-        else:
-            new_dim = build(batch)
-        path, n = wh.write(new_dim, spec_name, f"batch={batch_id}", spec=spec)
+            rows = retained.unionByName(batch)
+        keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
+        build(rows.join(keys, key, "left_semi")).write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
         batch.withColumn("_bucket", bucket).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("_bucket", "batch_id").parquet(retained_path)
-        wh.publish(f"batch={batch_id}", {spec_name: (path, n)})
 
     src = source_path or table_path(source_dir, table)
     run_stream(read_stream(spark, src, table, mft), handle, f"{state}/_checkpoint")
-    published = wh.published()
-    if spec_name in published:
-        return wh.read_path(published[spec_name][0], spec)
-    return build(spark.createDataFrame([], schema))
+    return current_history(spark, deltas_path, key, spec)
+
+
+def current_history(spark: SparkSession, deltas_path: str, key: str, spec) -> DataFrame:
+    """The dimension a history stream maintains: per key, the versions of its latest delta."""
+    columns = spec.column_names()
+    if not Warehouse(spark, deltas_path)._exists(deltas_path):
+        return spark.createDataFrame([], spec.struct())
+    held = spark.read.parquet(deltas_path)
+    latest = held.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return held.join(latest, [key, "batch_id"], "left_semi").select(
+        *[F.col(f.name).cast(f.dataType) for f in spec.struct().fields]
+    ).select(*columns)
 
 
 def ship_status_stream(
