@@ -70,11 +70,16 @@ def _feeds(spark, source_dir, feed_until=None):
     return t["customer_feed"], t["product_feed"]
 
 
+# Bumped whenever the layout of written tables changes, so a build written
+# under an older layout is never taken for a finished one.
+LAYOUT_VERSION = "3"
+
+
 def input_fingerprint(spark: SparkSession, source_dir: str, *params) -> str:
-    """Identify a build by its input files (path, size, modification time) and parameters."""
+    """Identify a build by its input files (path, size, modification time), parameters and layout."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [repr(p) for p in params]
+    parts = [LAYOUT_VERSION, *[repr(p) for p in params]]
     for t in ("stg_customer", "stg_order", "stg_order_line", "stg_shipping", "customer_feed", "product_feed", "country_ref"):
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, t))
         fs = path.getFileSystem(conf)
