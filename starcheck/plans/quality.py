@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.operators import checks
-from starcheck.operators.rules import COUNTERS, Complete, InRange, InSet, References, Unique, count_rules
-from starcheck.operators.suite import TableChecks, quarantine, run_checks, write_log
+from starcheck.operators.rules import Complete, InRange, InSet, References, Unique, count_rules
+from starcheck.operators.suite import TableChecks, quarantine, run_checks
 from starcheck.plans.model import LATE_DAYS, RUN_TS, AS_OF, future_date_rules, sales_suite, work_root
 from starcheck.plans.model import customer_checks, order_checks, shipping_checks
 from starcheck.session import new_run_id
