@@ -71,3 +71,22 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert not diff(few, many)
     assert not diff(dims_few, dims_many)
+
+
+def test_quarantine_and_clean_rows_make_up_the_extract(spark, work_dir):
+    from starcheck.sources.sinks import Warehouse
+
+    source = data_dir("odd")
+    for job, table in (
+        (quality.customer_quarantine, "stg_customer"),
+        (quality.shipping_quarantine, "stg_shipping"),
+    ):
+        quarantined = job(spark, source, work_dir=work_dir)
+        wh = Warehouse(spark, f"{work_dir}/quarantine")
+        clean_path = wh.published()[f"{table}_clean"][0]
+        original = read_raw(spark, source, table)
+        clean = spark.read.schema(original.schema).parquet(clean_path)
+        together = quarantined.drop("failed_rules").unionByName(clean)
+        assert together.exceptAll(original).count() == 0
+        assert original.exceptAll(together).count() == 0
+        assert quarantined.where(F.size("failed_rules") == 0).count() == 0
