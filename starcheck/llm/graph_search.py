@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcheck.llm.exact_search import finite
+from starcheck.llm.words import buffers
 from starcheck.session import cut_lineage
 
 NEIGHBOURS = 16
-ORDERS, ORDER_BLOCK, PIVOTS = 8, 1024, 64
+ORDERS, ORDER_BLOCK, PIVOTS = 16, 2048, 32
 ROUNDS = 2
-BEAM, STEPS = 64, 4
+BEAM, STEPS = 256, 5
 
 EDGES = "a long, b long, score double"
 
@@ -146,32 +147,57 @@ def _cosine(a: str, b: str) -> F.Column:
     return dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
 
+def rounded(nodes: DataFrame) -> DataFrame:
+    """Nodes with a short form of their vector: direction alone, one byte a component."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                unit, sizes = _unit(batch["vector"])
+                short = np.rint(unit * 127).astype(np.int8)
+                codes = [row[:size].tobytes() for row, size in zip(short, sizes, strict=True)]
+                yield pa.record_batch([batch["id"], pa.array(codes, pa.binary())], names=["id", "code"])
+
+    return nodes.select("id", "vector").mapInArrow(read, "id long, code binary")
+
+
+def _directions(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Short forms as a matrix, padded to the longest, and their dimensions."""
+    data, at = buffers(column)
+    sizes = np.diff(at)
+    out = np.zeros((len(sizes), sizes.max(initial=1)), np.float32)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = data[at[0] : at[-1]].view(np.int8)
+    return out, sizes
+
+
 def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Greedy search from the nodes in ``starts`` (id, vector): the best nodes seen (a, b, score)."""
+    """Greedy search from the nodes in ``starts`` (id): the best nodes seen (a, b, score).
+
+    Scores on the way are those of the short forms; the caller compares what is found.
+    """
+    short = cut_lineage(rounded(nodes))
     links = graph.select("a", "b").union(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     links = cut_lineage(links.select(F.col("a").alias("from"), F.col("b").alias("to")))
-    asked = starts.select(F.col("id").alias("a"), F.col("vector").alias("_asked"))
-    seen = starts.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(2.0).alias("score"))
+    asked = short.join(starts.select(F.col("id").alias("a")), F.col("id") == F.col("a")).select("a", F.col("code").alias("asked"))
+    asked = cut_lineage(asked)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                (asked, of), (held, sizes) = _unit(batch["_asked"]), _unit(batch["_held"])
-                dims = min(asked.shape[1], held.shape[1])
-                score = np.where(of == sizes, (asked[:, :dims] * held[:, :dims]).sum(1), -2.0)
-                yield pa.record_batch([batch["a"], batch["b"], score], names=["a", "b", "score"])
+            (asked, of), (held, sizes) = _directions(batch["asked"]), _directions(batch["code"])
+            dims = min(asked.shape[1], held.shape[1])
+            score = np.where(of == sizes, np.einsum("ij,ij->i", asked[:, :dims], held[:, :dims]), -np.inf)
+            yield pa.record_batch([batch["a"], batch["b"], pa.array(score.astype(np.float64))], names=["a", "b", "score"])
 
+    seen = asked.select("a", F.col("a").alias("b"), F.lit(2.0 * 127**2).alias("score"), F.lit(True).alias("new"))
     for _ in range(steps):
-        ahead = seen.join(links, F.col("b") == F.col("from")).select("a", F.col("to").alias("b")).distinct()
-        new = ahead.join(seen.select("a", "b"), ["a", "b"], "left_anti")
-        scored = (
-            new.join(nodes.select("id", F.col("vector").alias("_held")), F.col("b") == F.col("id"))
-            .join(asked, "a")
-            .select("a", "b", "_asked", "_held")
-            .mapInArrow(compare, EDGES)
-        )
-        seen = cut_lineage(_best(seen.union(scored), BEAM))
-    return seen
+        # Only nodes that are new to the beam have neighbours that haven't been looked at.
+        ahead = seen.where("new").join(links, F.col("b") == F.col("from")).select("a", F.col("to").alias("b")).distinct()
+        fresh = ahead.join(seen.select("a", "b"), ["a", "b"], "left_anti")
+        scored = fresh.join(short, F.col("b") == F.col("id")).join(asked, "a").select("a", "b", "asked", "code")
+        both = seen.withColumn("new", F.lit(False)).union(scored.mapInArrow(compare, EDGES).withColumn("new", F.lit(True)))
+        order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
+        seen = cut_lineage(both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= BEAM).drop("rank"))
+    return seen.select("a", "b", "score")
 
 
 def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:

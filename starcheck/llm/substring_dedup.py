@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcheck.llm.words import WHITE_SPACE, Run, SpanHashes, buffers, runs
+from starcheck.llm.words import WHITE_SPACE, Run, SpanHashes, runs, slices
 
 BLOCK_BYTES = 2 << 20
 SHORTEST = 8
@@ -47,19 +47,15 @@ def pack(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, at = buffers(batch["text"])
-            begin = 0
-            while begin < len(batch):
-                end = max(begin + 1, int(np.searchsorted(at, at[begin] + BLOCK_BYTES, "right")) - 1)
-                part = pa.Table.from_batches([batch.slice(begin, min(end, len(batch)) - begin)]).sort_by("doc_id")
+            for part in slices(batch, BLOCK_BYTES):
+                table = pa.Table.from_batches([part]).sort_by("doc_id").combine_chunks()
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_table(part.combine_chunks())
+                with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(table)
                 yield pa.record_batch(
-                    [pa.array([part["doc_id"][0].as_py()]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                    [pa.array([table["doc_id"][0].as_py()]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
                     names=["block", "docs"],
                 )
-                begin = end
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "block long, docs binary")
 

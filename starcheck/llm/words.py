@@ -78,6 +78,11 @@ class SpanHashes:
         return mix((self._sums[ends] - self._sums[starts]) * shift)
 
 
+def byte_spans(data: np.ndarray) -> SpanHashes:
+    """Hashes of spans of bytes."""
+    return SpanHashes(_BYTE_VALUES[data])
+
+
 @dataclass
 class Run:
     """A run of whole texts: their bytes, and where texts and words begin and end.
@@ -108,7 +113,7 @@ class Run:
         return np.repeat(np.arange(len(self)), self.counts)
 
     def byte_hashes(self) -> SpanHashes:
-        return SpanHashes(_BYTE_VALUES[self.data])
+        return byte_spans(self.data)
 
     def word_hashes(self) -> np.ndarray:
         return self.byte_hashes()(self.starts, self.ends)
@@ -128,6 +133,16 @@ def buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return np.frombuffer(data, np.uint8) if data and data.size else np.empty(0, np.uint8), at.astype(np.int64)
 
 
+def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose ``text`` takes about ``size`` bytes; a longer text makes a part of its own."""
+    _, at = buffers(batch["text"])
+    begin = 0
+    while begin < len(batch):
+        end = min(len(batch), max(begin + 1, int(np.searchsorted(at, at[begin] + size, "right")) - 1))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def runs(
     column: pa.Array | pa.ChunkedArray, separators: np.ndarray, lower: bool = False, size: int = RUN_BYTES
 ) -> Iterator[Run]:
