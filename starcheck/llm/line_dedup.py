@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcheck.session import cut_lineage
+
 MARGIN = "\t\n\x0b\x0c\r "
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,8 +49,10 @@ def dropped_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .select(F.unhex(F.md5(F.col("key").cast("binary"))).alias("hash"), "doc_id", "pos")
     )
     order = ["hash", "doc_id", "pos"]
+    keyed = cut_lineage(keyed)  # texts are split and hashed once; choosing the ranges reads the hashes again
     ranges = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    firsts = (
+    # Stored, so that the join below can split the rows of a very common line.
+    firsts = cut_lineage(
         ranges.groupBy("hash")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
         .where("first_doc < last_doc")
