@@ -25,7 +25,7 @@ Document ids must be unique.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,7 @@ WINDOW = 24
 # standard deviations below what a pair at the similarity threshold shows.
 SLACK = 5.0
 PART = 256
+FILTER_BITS = 1 << 22
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -171,70 +172,88 @@ def linked_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _settle(members: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Links (a, b) from each document to the least one it reaches within its cluster and part."""
+    """For each document ``a``, the least one ``b`` that it reaches within its cluster's part."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         sets = [s for run in runs(table["text"], WHITE_SPACE, lower=True) for s in shingle_sets(run, n_words)]
         ids = table["doc_id"].to_numpy()
-        return pa.table({"cluster": table["cluster"], "a": ids, "b": ids[linked_within(sets, percent)]})
+        return pa.table({"cluster": table["cluster"], "part": table["part"], "a": ids, "b": ids[linked_within(sets, percent)]})
 
-    return members.groupBy("cluster", "part").applyInArrow(compare, "cluster long, a long, b long")
+    return members.groupBy("cluster", "part").applyInArrow(compare, "cluster long, part long, a long, b long")
+
+
+def _with_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Texts of the documents in ``placed`` (doc and more).
+
+    A table of which hashed ids occur, never more than FILTER_BITS / 64 rows, goes
+    to all tasks first, so that most other texts aren't shuffled.
+    """
+    slot = lambda doc: F.pmod(F.xxhash64(doc), F.lit(FILTER_BITS))
+    bits = placed.select(slot("doc").alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")
+    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("slot", slot("doc_id"))
+    near = texts.join(F.broadcast(bits), F.floor(F.col("slot") / 64) == F.col("word")).where(
+        F.getbit("bits", (F.col("slot") % 64).cast("int")) == 1
+    )
+    return near.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("doc")).drop("doc")
 
 
 def _components(docs: DataFrame, signed: DataFrame, n_words: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for the documents of ``signed`` that have a similar one."""
-    clusters = cut_lineage(connected_components(neighbour_links(signed, percent / 100)))
+    clusters = connected_components(neighbour_links(signed, percent / 100))
     parts = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count("*") / PART).alias("parts"))
-    placed = clusters.join(parts, F.col("component") == F.col("cluster")).select("cluster", "parts", F.col("node").alias("doc"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    members = texts.join(placed, F.col("doc_id") == F.col("doc")).drop("doc")
-    dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    links = cut_lineage(
-        _settle(dealt, n_words, percent).join(parts.withColumnRenamed("cluster", "_cluster"), F.col("cluster") == F.col("_cluster"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    placed = clusters.join(parts, F.col("component") == F.col("cluster")).select(
+        "cluster", "parts", part.alias("part"), F.col("node").alias("doc")
     )
-    whole = links.where("parts = 1").select(F.col("a").alias("node"), F.col("b").alias("component"))
-    split = links.where("parts > 1")
-    if split.isEmpty():
-        return whole
-    # Parts share no documents yet.  Link them over the documents that begin their
-    # components, then let every document outside the main component visit all parts.
-    return whole.union(_join_parts(texts, split, n_words, percent))
-
-
-def _join_parts(texts: DataFrame, split: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Components of large clusters, from the links within their parts."""
-    heads = split.groupBy("cluster", "b").agg(F.count("*").alias("held"))
-    ranked = heads.select("cluster", F.col("b").alias("doc"), (-F.col("held")).alias("order"))
-    guides = ranked.groupBy("cluster").agg(F.min_by("doc", F.struct("order", "doc")).alias("guide"))
-    return _visit(texts, split, guides, n_words, percent)
-
-
-def _visit(texts: DataFrame, split: DataFrame, guides: DataFrame, n_words: int, percent: int) -> DataFrame:
-    of = split.select("cluster", "parts", F.col("a").alias("doc"))
-
-    def visits(guests: DataFrame) -> DataFrame:
-        """Links found when guests (guest_of, guest) visit every part of their cluster."""
-        home = of.select("cluster", "doc", F.pmod(F.xxhash64("doc"), F.col("parts")).alias("part"))
-        sizes = of.select("cluster", "parts").distinct()
-        away = guests.join(sizes, F.col("guest_of") == F.col("cluster")).select(
-            "cluster", F.col("guest").alias("doc"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    members = cut_lineage(_with_texts(docs, cut_lineage(placed)))
+    within = lambda rows: _settle(rows, n_words, percent)
+    whole = within(members.where("parts = 1")).select(F.col("a").alias("node"), F.col("b").alias("component"))
+    large = members.where("parts > 1")
+    return whole if large.isEmpty() else whole.union(_join_parts(large, within))
+
+
+def _join_parts(members: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` for clusters that were dealt out in parts.
+
+    The document that most others lead to within a part visits all parts; what is
+    linked to it anywhere is the cluster's main component.  Every document left
+    apart then visits all parts as well, so each pair that isn't linked yet meets.
+    """
+
+    def visited(guests: DataFrame) -> DataFrame:
+        """Parts settled again with ``guests`` (of, guest) among them."""
+        away = (
+            members.join(guests, (F.col("cluster") == F.col("of")) & (F.col("doc_id") == F.col("guest")))
+            .withColumn("home", F.col("part"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .where("part <> home")
         )
-        there = home.union(away).distinct()
-        return _settle(texts.join(there, F.col("doc_id") == F.col("doc")).drop("doc"), n_words, percent).select("a", "b")
+        return cut_lineage(settle(members.union(away.select(*members.columns))))
 
-    links = cut_lineage(split.select("a", "b").union(visits(guides.select(F.col("cluster").alias("guest_of"), F.col("guide").alias("guest")))))
-    joined = connected_components(links)
-    placed = cut_lineage(
-        of.join(joined, F.col("doc") == F.col("node"), "left").select("cluster", "doc", F.coalesce("component", "doc").alias("component"))
+    held = settle(members).groupBy("cluster", "b").agg(F.count("*").alias("held"))
+    guides = cut_lineage(held.groupBy(F.col("cluster").alias("of")).agg(F.max_by("b", F.struct("held", "b")).alias("guest")))
+    found = visited(guides)
+    main = found.join(guides, (F.col("cluster") == F.col("of")) & (F.col("a") == F.col("guest"))).select(
+        F.col("cluster").alias("_cluster"), F.col("part").alias("_part"), F.col("b").alias("_main"), "guest"
+    )
+    # All of the main component counts as one node from here on, named by its guide.
+    nodes = cut_lineage(
+        found.join(main, (F.col("cluster") == F.col("_cluster")) & (F.col("part") == F.col("_part")))
+        .select("cluster", F.col("a").alias("doc"), F.when(F.col("b") == F.col("_main"), F.col("guest")).otherwise(F.col("a")).alias("as"))
+        .distinct()
     )
-    held = placed.groupBy("cluster", "component").agg(F.count("*").alias("held"))
-    main = held.groupBy(F.col("cluster").alias("_cluster")).agg(F.max_by("component", F.struct("held", "component")).alias("main"))
-    apart = placed.join(main, F.col("cluster") == F.col("_cluster")).where("component <> main")
-    apart = apart.select(F.col("cluster").alias("guest_of"), F.col("doc").alias("guest"))
-    if apart.isEmpty():
-        return placed.select(F.col("doc").alias("node"), "component")
-    return connected_components(links.union(visits(apart)))
+    apart = nodes.where("doc = as").join(guides, F.col("as") == F.col("guest"), "left_anti")
+    if not apart.isEmpty():
+        met = visited(apart.select(F.col("cluster").alias("of"), F.col("doc").alias("guest")))
+        one, other = (nodes.select(F.col("doc").alias(f"_{x}"), F.col("as").alias(x)) for x in ("from", "to"))
+        links = met.where("a <> b").join(one, F.col("a") == F.col("_from")).join(other, F.col("b") == F.col("_to"))
+        joined = connected_components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
+        nodes = nodes.join(joined, F.col("as") == F.col("node"), "left").select("doc", F.coalesce("component", "as").alias("as"))
+    least = nodes.groupBy(F.col("as").alias("_as")).agg(F.min("doc").alias("component"))
+    return nodes.join(least, F.col("as") == F.col("_as")).select(F.col("doc").alias("node"), "component")
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
