@@ -98,10 +98,14 @@ def dropped_count() -> F.Column:
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text`` and, where there is one, ``n_chars`` renewed."""
-    kept = keep_bitmaps(docs, min_chars).withColumn("text", kept_text())
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    # Other columns travel in a struct, whatever their names.
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    kept = keep_bitmaps(packed, min_chars).select("doc_id", kept_text().alias("text"), "rest")
+    if "n_chars" in rest:
+        n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    return kept.select(*(F.col(c) if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -122,8 +122,8 @@ def mix(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document's row, columns unchanged, once for each copy taken."""
     taken = mix(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies")
-    again = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(taken, docs["doc_id"] == taken["_taken"]).select(docs["*"], again.alias("_copy")).drop("_copy")
+    again = F.explode(F.sequence(F.lit(1), taken["copies"].cast("int")))
+    return docs.join(taken, docs["doc_id"] == taken["_taken"]).select(docs["*"], again.alias("_copy")).select(docs["*"])
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

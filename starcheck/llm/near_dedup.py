@@ -278,8 +278,8 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
 
 def without_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the one with the least id."""
-    dropped = near_duplicates(docs, n_words, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_doc"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left_anti")
+    dropped = near_duplicates(docs, n_words, percent).where("doc_id <> component_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
