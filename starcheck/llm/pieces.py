@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starcheck.llm.words import buffers, byte_spans, slices
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 LONGEST = 192
 LEAST_RANGES = 128
 SPACE = "▁"
@@ -116,16 +116,15 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     pieces = F.broadcast(spark.createDataFrame(table.rows, "piece string, id int, score double"))
     text = F.regexp_replace(F.decode("word", "UTF-8"), " ", SPACE)
     spelled = words.select("hash", text.alias("word"))
-    substrings = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.char_length("word")),
-            lambda start: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(table.longest), F.char_length("word") - start + 1)),
-                lambda n: F.struct(start.alias("start"), (start + n).alias("end"), F.substring("word", start, n).alias("part")),
-            ),
-        )
+    starts = spelled.select("*", F.char_length("word").alias("n"), F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("start"))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(table.longest), F.col("n") - F.col("start") + 1))
+    spans = starts.select("*", F.explode(lengths).alias("length")).select(
+        "hash",
+        "n",
+        F.struct(
+            "start", (F.col("start") + F.col("length")).alias("end"), F.substring("word", F.col("start"), F.col("length")).alias("part")
+        ).alias("span"),
     )
-    spans = spelled.select("hash", F.char_length("word").alias("n"), F.explode(substrings).alias("span"))
     byte_ids = F.lit(table.byte_ids)
     as_bytes = F.transform(
         F.sequence(F.lit(1), F.octet_length("span.part")),
