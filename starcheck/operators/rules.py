@@ -125,7 +125,7 @@ class NotFuture(RowRule):
             if isinstance(types[c], T.DateType):
                 conds.append(_q(c) > F.lit(as_date(self.run_ts)))
             else:
-                conds.append(_q(c) > F.lit(as_timestamp(self.run_ts)).cast(types[c]))
+                conds.append(_q(c) > F.lit(str(as_timestamp(self.run_ts))).cast(types[c]))
         return F.coalesce(_any(conds), F.lit(False))
 
 

@@ -45,7 +45,7 @@ def run_checks(tables: dict[str, DataFrame], suite, run_ts) -> DataFrame:
     """Quality-log rows: one per table, all stamped with the run's start time."""
     counters = counter_frame(tables, suite)
     out = counters.select(
-        F.lit(as_timestamp(run_ts)).cast("timestamp").alias("check_timestamp"),
+        F.lit(str(as_timestamp(run_ts))).cast("timestamp").alias("check_timestamp"),
         "table_name",
         *COUNTERS,
         verdict(COUNTERS).alias("overall_result"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcheck.operators import profile as prof
 from starcheck.plans.warehouse import REQUIRED_FIELDS
-from starcheck.sources.staging import read_all
+from starcheck.sources.staging import read_all, table_path
 
 PROFILED = ("stg_customer", "stg_order", "stg_shipping")
 STAGING = ("stg_customer", "stg_order", "stg_order_line", "stg_shipping")
@@ -24,6 +24,11 @@ SOURCE_NEEDS = {
 }
 
 
+def _as_found(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The staging extracts with the columns they really have, so that a missing one can be reported."""
+    return {t: spark.read.parquet(table_path(source_dir, t)) for t in STAGING}
+
+
 def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, nullability, NULL count and row count of every column of the three extracts."""
     return prof.profile(spark, read_all(spark, source_dir, list(PROFILED)))
@@ -31,12 +36,12 @@ def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging columns whose name is one of the eight fields the warehouse needs."""
-    return prof.required_columns(spark, read_all(spark, source_dir, list(STAGING)), REQUIRED_FIELDS)
+    return prof.required_columns(spark, _as_found(spark, source_dir), REQUIRED_FIELDS)
 
 
 def schema_missing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Required fields each logical source lacks."""
-    t = read_all(spark, source_dir, list(STAGING))
+    t = _as_found(spark, source_dir)
     sources = {s: [t[n] for n in names] for s, names in SOURCE_TABLES.items()}
     return prof.missing_columns(spark, sources, SOURCE_NEEDS)
 

@@ -76,16 +76,18 @@ LAYOUT_VERSION = "3"
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, *params) -> str:
-    """Identify a build by its input files (path, size, modification time), parameters and layout."""
+    """Identify a build by every input file (path, size, modification time), parameters and layout."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [LAYOUT_VERSION, *[repr(p) for p in params]]
     for t in ("stg_customer", "stg_order", "stg_order_line", "stg_shipping", "customer_feed", "product_feed", "country_ref"):
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, t))
         fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{t}:{summary.getLength()}:{status.getModificationTime()}")
+        files, found = fs.listFiles(path, True), []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+        parts += [t, *sorted(found)]
     digest = hashlib.sha256("|".join([source_dir, *parts]).encode()).hexdigest()
     return digest[:16]
 
@@ -806,9 +808,9 @@ def apply_feed_batch(
     return wh.read_path(path, spec), path
 
 
-def _dim_apply_job(spark, source_dir, feed_name, key, build, name, cut1, cut2, work_dir):
+def _dim_apply_job(spark, source_dir, feed_name, key, build, name, cut1, cut2, work_dir, as_of=None):
     root = work_root(spark, work_dir)
-    run = input_fingerprint(spark, source_dir, name, "apply", cut1, cut2)
+    run = input_fingerprint(spark, source_dir, name, "apply", cut1, cut2, as_of)
     feed = read_raw(spark, source_dir, feed_name)
     initial = feed.where(F.col("Load_Date") <= F.lit(cut1))
     batch = feed.where((F.col("Load_Date") > F.lit(cut1)) & (F.col("Load_Date") <= F.lit(cut2)))
@@ -826,7 +828,7 @@ def dim_customer_apply_batch(
 ) -> DataFrame:
     """The customer dimension built from feed rows loaded up to ``cut1``, after applying the rows loaded up to ``cut2``."""
     return _dim_apply_job(
-        spark, source_dir, "customer_feed", "Customer_ID", _customer_build(as_of), "dim_customer", cut1, cut2, work_dir
+        spark, source_dir, "customer_feed", "Customer_ID", _customer_build(as_of), "dim_customer", cut1, cut2, work_dir, as_of
     )
 
 
