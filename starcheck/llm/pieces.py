@@ -1,7 +1,7 @@
 """SentencePiece encoding over a relational lattice, and decoding.
 
-Pieces never reach across the start of a word, so each distinct word is encoded
-once.  Its substrings, up to the length of the longest piece, are joined to the
+A word here is a stretch of text that no piece reaches out of, so each distinct word
+is encoded once.  Its substrings, up to the length of the longest piece, are joined to the
 piece table; the matches are the edges of the word's lattice.  A fold over the
 lattice then picks the pieces.  For unigram models it is Viterbi's: the path whose
 scores add up to most.  The scores of pair-merging models are ranks, whose sums say
@@ -10,8 +10,7 @@ nothing, so for them the fold merges neighbouring parts in the order of rank.
 Documents travel in compressed blocks that ask for their distinct words by hash
 range; the answers return to the block, so no frequent word is hot.  Characters
 without a piece are encoded as bytes.  Null and empty texts have no pieces.
-A stretch of more than ``LONGEST`` bytes without a space or newline is encoded in
-parts of that length.
+A word of more than ``LONGEST`` bytes is encoded in parts of that length.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from starcheck.llm.words import buffers, byte_spans, slices
 BLOCK_BYTES = 2 << 20
 LONGEST = 192
 LEAST_RANGES = 128
+BITS = 61
 SPACE = "▁"
 
 
@@ -48,14 +48,17 @@ class PieceTable:
         self.byte_ids = [held.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         plain = [i for i in ids if not special[i] and not held.is_byte(i)]
         pieces = [held.id_to_piece(i) for i in plain]
-        if any(SPACE in piece.lstrip(SPACE) for piece in pieces) or any("\n" in piece for piece in pieces):
-            raise ValueError("pieces that reach across words are not supported")
         self.rows = [(p, i, float(held.get_score(i))) for p, i in zip(pieces, plain, strict=True)]
         self.longest = max(map(len, pieces))
         self.fallback = min(score for _, _, score in self.rows) - 10
         self.bytes = [b""] * len(special)
         for piece, i, _ in self.rows:
             self.bytes[i] = piece.replace(SPACE, " ").encode()
+        # Which bytes follow one another within a piece; between any others no piece can lie.
+        self.joined = np.zeros((256, 256), bool)
+        for i in plain:
+            held = np.frombuffer(self.bytes[i], np.uint8)
+            self.joined[held[:-1], held[1:]] = True
         for value, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([value])
 
@@ -64,26 +67,25 @@ class PieceTable:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _words(texts: pa.Array, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of texts with a space before each, where words begin, and where texts begin among the words.
 
-    A word begins at a space after something else, at a newline, and after one.
+    A word begins at each character that no piece joins to the one before.
     """
     texts = pc.fill_null(texts, "")
     some = pc.greater(pc.binary_length(texts), 0)
     data, at = buffers(pc.if_else(some, pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, ""), texts))
     data, at = data[at[0] : at[-1]], at - at[0]
-    space, line = data == 0x20, data == 0x0A
+    lead = (data & 0xC0) != 0x80
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
+    begins[1:-1] = lead[1:] & ~joined[data[:-1], data[1:]]
     begins[at] = True
     starts = np.flatnonzero(begins[:-1])
     sizes = np.diff(np.append(starts, len(data)))
     if (long := np.flatnonzero(sizes > LONGEST)).size:
-        lead = (data & 0xC0) != 0x80  # a part ends between characters
         for a, n in zip(starts[long], sizes[long], strict=True):
             cuts = a + np.arange(LONGEST, n, LONGEST)
-            for _ in range(3):
+            for _ in range(3):  # a part ends between characters
                 cuts = np.where(lead[cuts], cuts, cuts - 1)
             begins[cuts] = True
         starts = np.flatnonzero(begins[:-1])
@@ -94,104 +96,88 @@ def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return byte_spans(data)(starts, np.append(starts[1:], len(data)))
 
 
-def _vocabulary(docs: DataFrame) -> DataFrame:
-    """Distinct words (hash, word) of all texts."""
+def _vocabulary(docs: DataFrame, joined: np.ndarray, parts: int) -> DataFrame:
+    """Distinct words (hash, word) of all texts, in ``parts`` partitions by hash."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, BLOCK_BYTES):
-                data, starts, _ = _words(part["text"])
+                data, starts, _ = _words(part["text"], joined)
                 hashes, first = np.unique(_hashes(data, starts), return_index=True)
                 ends = np.append(starts[1:], len(data))
                 words = [data[a:b].tobytes() for a, b in zip(starts[first], ends[first], strict=True)]
                 yield pa.record_batch([hashes.view(np.int64), pa.array(words, pa.binary())], names=["hash", "word"])
 
-    return docs.select("text").mapInArrow(read, "hash long, word binary").groupBy("hash").agg(F.first("word").alias("word"))
+    return docs.select("text").mapInArrow(read, "hash long, word binary").repartition(parts, "hash").distinct()
 
 
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     """``hash`` and ``pieces`` for words (hash, word): the best path through each word's lattice."""
     spark = words.sparkSession
     # The piece table is a tokenizer's vocabulary: tens of thousands of rows at any corpus size.
-    pieces = F.broadcast(spark.createDataFrame(table.rows, "piece string, id int, score double"))
-    text = F.regexp_replace(F.decode("word", "UTF-8"), " ", SPACE)
-    spelled = words.select("hash", text.alias("word"))
-    starts = spelled.select("*", F.char_length("word").alias("n"), F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("start"))
-    lengths = F.sequence(F.lit(1), F.least(F.lit(table.longest), F.col("n") - F.col("start") + 1))
-    spans = starts.select("*", F.explode(lengths).alias("length")).select(
-        "hash",
-        "n",
-        F.struct(
-            "start", (F.col("start") + F.col("length")).alias("end"), F.substring("word", F.col("start"), F.col("length")).alias("part")
-        ).alias("span"),
+    # Joining on hashes as well lets Spark look strings up by a number.
+    pieces = spark.createDataFrame(table.rows, "piece string, id int, score double").withColumn("key", F.xxhash64("piece"))
+    spelled = words.select("hash", F.regexp_replace(F.decode("word", "UTF-8"), " ", SPACE).alias("word"))
+    starts = spelled.select("hash", "word", F.char_length("word").alias("n")).select("*", F.explode(F.expr("sequence(0, n - 1)")).alias("start"))
+    tails = starts.select("hash", "n", "start", F.substring("word", F.col("start") + 1, F.lit(table.longest)).alias("tail"))
+    spans = tails.select("*", F.explode(F.expr("sequence(1, char_length(tail))")).alias("length")).select(
+        "hash", "n", "start", (F.col("start") + F.col("length")).alias("end"), F.substring("tail", F.lit(1), F.col("length")).alias("part")
     )
-    byte_ids = F.lit(table.byte_ids)
-    as_bytes = F.transform(
-        F.sequence(F.lit(1), F.octet_length("span.part")),
-        lambda k: F.get(byte_ids, F.conv(F.hex(F.substring(F.encode("span.part", "UTF-8"), k, F.lit(1))), 16, 10).cast("int")),
+    found = spans.join(F.broadcast(pieces), F.xxhash64("part") == F.col("key"), "left").where("id IS NOT NULL OR end = start + 1")
+    edge = F.struct(
+        (-F.coalesce("score", F.lit(table.fallback))).alias("cost"),
+        "start",
+        "end",
+        "id",
+        F.expr("if(id IS NULL, part, NULL)").alias("spelled"),
+        F.expr("shiftleft(1L, start) | shiftleft(1L, end)").alias("ends"),
+        F.expr("shiftleft(1L, end) - shiftleft(2L, start)").alias("inside"),
     )
-    edges = (
-        spans.join(pieces, F.col("span.part") == F.col("piece"), "left")
-        .where("piece IS NOT NULL OR span.end = span.start + 1")
-        .select(
-            "hash",
-            "n",
-            F.struct(
-                F.col("span.start").alias("start"),
-                F.col("span.end").alias("end"),
-                F.coalesce("score", F.lit(table.fallback)).alias("score"),
-                F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids"),
-            ).alias("edge"),
-        )
+    edges = found.select("hash", "n", F.when(F.expr("end = start + 1"), edge).alias("single"), F.when(F.expr("end > start + 1"), edge).alias("edge"))
+    lattice = edges.groupBy("hash", "n").agg(F.collect_list("single").alias("singles"), F.collect_list("edge").alias("edges"))
+    path = lattice.select("hash", (_merged() if table.merges else _best_path()).alias("path"))
+    byte_ids = F.lit(table.byte_ids)
+    as_bytes = lambda text: F.transform(
+        F.sequence(F.lit(1), F.octet_length(text)),
+        lambda k: F.get(byte_ids, F.conv(F.hex(F.substring(F.encode(text, "UTF-8"), k, F.lit(1))), 16, 10).cast("int")),
     )
-    lattice = edges.groupBy("hash").agg(F.first("n").alias("n"), F.collect_list("edge").alias("edges"))
-    if table.merges:
-        return lattice.select("hash", _merged().alias("pieces"))
-    return lattice.select("hash", _best_path().alias("pieces"))
+    whole = F.transform("path", lambda edge: edge["id"])
+    mixed = F.flatten(F.transform("path", lambda edge: F.when(edge["id"].isNull(), as_bytes(edge["spelled"])).otherwise(F.array(edge["id"]))))
+    return path.select("hash", F.when(F.exists("path", lambda edge: edge["id"].isNull()), mixed).otherwise(whole).alias("pieces"))
 
 
 def _best_path() -> F.Column:
-    """Viterbi: fold over the places of a word, keeping the best way to spell all before each; ties go to the larger ids."""
+    """Viterbi: fold over the places of a word, keeping the best edges that spell all before each; ties go to the greater edges."""
+    every = F.concat("singles", "edges")
     extended = lambda paths, end: F.array_max(
         F.transform(
-            F.filter("edges", lambda edge: edge["end"] == end),
+            F.filter(every, lambda edge: edge["end"] == end),
             lambda edge: F.struct(
-                (F.get(paths, edge["start"] - 1)["score"] + edge["score"]).alias("score"),
-                F.concat(F.get(paths, edge["start"] - 1)["ids"], edge["ids"]).alias("ids"),
+                (F.get(paths, edge["start"])["score"] - edge["cost"]).alias("score"),
+                F.concat(F.get(paths, edge["start"])["path"], F.array(edge)).alias("path"),
             ),
         )
     )
-    nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    paths = F.aggregate(F.sequence(F.lit(2), F.col("n") + 1), nothing, lambda paths, end: F.concat(paths, F.array(extended(paths, end))))
-    return F.get(paths, F.col("n"))["ids"]
+    nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.filter(every, lambda edge: F.lit(False)).alias("path")))
+    paths = F.aggregate(F.expr("sequence(1, n)"), nothing, lambda paths, end: F.concat(paths, F.array(extended(paths, end))))
+    return F.get(paths, F.col("n"))["path"]
 
 
 def _merged() -> F.Column:
-    """Fold over the edges from the best score down: an edge that covers two neighbouring parts makes them one."""
-    inside = lambda edge: lambda cut: (cut > edge["start"]) & (cut < edge["end"])
-    joins = lambda cuts, edge: (
-        F.array_contains(cuts, edge["start"]) & F.array_contains(cuts, edge["end"]) & (F.size(F.filter(cuts, inside(edge))) == 1)
-    )
-    ranked = F.array_sort(
-        F.transform(
-            F.filter("edges", lambda edge: edge["end"] > edge["start"] + 1),
-            lambda edge: F.struct((-edge["score"]).alias("cost"), edge["start"].alias("start"), edge["end"].alias("end")),
-        )
-    )
-    merge = lambda cuts, edge: F.when(joins(cuts, edge), F.filter(cuts, lambda cut: ~inside(edge)(cut))).otherwise(cuts)
-    return F.aggregate(
-        ranked,
-        F.sequence(F.lit(1), F.col("n") + 1),
-        merge,
-        lambda cuts: F.flatten(
-            F.transform(
-                F.slice(cuts, 1, F.size(cuts) - 1),
-                lambda cut, i: F.get(
-                    F.filter("edges", lambda edge: (edge["start"] == cut) & (edge["end"] == F.get(cuts, i + 1))), F.lit(0)
-                )["ids"],
-            )
-        ),
-    )
+    """Fold over the edges from the best score down: an edge that covers two neighbouring parts makes them one.
+
+    The cuts between parts are the bits of a long, or an array in words of more than
+    ``BITS`` characters.  The edges that end at neighbouring cuts are the path.
+    """
+    short = """aggregate(sort_array(edges), shiftleft(1L, n + 1) - 1,
+        (cuts, edge) -> if(cuts & edge.ends = edge.ends AND bit_count(cuts & edge.inside) = 1, cuts & ~edge.inside, cuts),
+        cuts -> filter(concat(singles, edges), edge -> cuts & (edge.ends | edge.inside) = edge.ends))"""
+    ends, inside = "array_contains(cuts, edge.start) AND array_contains(cuts, edge.end)", "cut > edge.start AND cut < edge.end"
+    long = f"""aggregate(sort_array(edges), sequence(0, n),
+        (cuts, edge) -> if({ends} AND size(filter(cuts, cut -> {inside})) = 1, filter(cuts, cut -> NOT ({inside})), cuts),
+        cuts -> filter(concat(singles, edges), edge -> {ends} AND NOT exists(cuts, cut -> {inside})))"""
+    path = F.expr(f"if(n <= {BITS}, {short}, {long})")
+    return F.sort_array(F.transform(path, lambda edge: F.struct(edge["start"].alias("start"), edge["id"].alias("id"), edge["spelled"].alias("spelled"))))
 
 
 def _pack(docs: DataFrame) -> DataFrame:
@@ -210,10 +196,10 @@ def _pack(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "block long, docs binary")
 
 
-def _block_words(docs: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+def _block_words(docs: bytes, joined: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """A block's documents, the hashes of their words, and where each document begins among them."""
     table = pa.ipc.open_stream(docs).read_all().combine_chunks()
-    data, starts, first = _words(table["text"].combine_chunks())
+    data, starts, first = _words(table["text"].combine_chunks(), joined)
     return table, _hashes(data, starts), first
 
 
@@ -224,12 +210,12 @@ def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
 def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     """doc_id and ``pieces``, the piece ids of each text."""
     blocks = _pack(docs).repartition("block")
-    ranges = max(LEAST_RANGES, docs.rdd.getNumPartitions())
+    ranges, joined = max(LEAST_RANGES, docs.rdd.getNumPartitions()), table.joined
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"], batch["docs"], strict=True):
-                hashes = np.unique(_block_words(packed.as_py())[1])
+                hashes = np.unique(_block_words(packed.as_py(), joined)[1])
                 filled, cuts = np.unique(_ranges(hashes, ranges), return_index=True)
                 parts = [part.tobytes() for part in np.split(hashes, cuts[1:])] if len(hashes) else []
                 yield pa.record_batch(
@@ -252,7 +238,7 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                held, hashes, first = _block_words(row["docs"])
+                held, hashes, first = _block_words(row["docs"], joined)
                 distinct, word = np.unique(hashes, return_inverse=True)
                 asked = np.bincount(_ranges(distinct, ranges), minlength=1)
                 sizes, flat = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
@@ -271,7 +257,7 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
         blocks.mapInArrow(ask, "range long, block long, hashes binary")
         .groupBy("range")
         .cogroup(
-            encode_words(_vocabulary(docs), table)
+            encode_words(_vocabulary(docs, joined, ranges), table)
             .withColumn("range", F.expr(f"shiftrightunsigned(shiftrightunsigned(hash, 32) * {ranges}, 32)"))
             .groupBy("range")
         )
@@ -280,8 +266,8 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
         .agg(F.collect_list(F.struct("range", "answer")).alias("answers"))
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = blocks.join(answers, F.col("block") == F.col("_block"), "left").select("docs", "answers")
-    return joined.mapInArrow(assemble, f"doc_id {kind}, pieces array<int>")
+    answered = blocks.join(answers, F.col("block") == F.col("_block"), "left").select("docs", "answers")
+    return answered.mapInArrow(assemble, f"doc_id {kind}, pieces array<int>")
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
