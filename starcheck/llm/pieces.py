@@ -31,6 +31,7 @@ BLOCK_BYTES = 2 << 20
 LONGEST = 192
 LEAST_RANGES = 128
 BITS = 61
+REMEMBERED = 1 << 20
 SPACE = "▁"
 
 
@@ -100,10 +101,14 @@ def _vocabulary(docs: DataFrame, joined: np.ndarray, parts: int) -> DataFrame:
     """Distinct words (hash, word) of all texts, in ``parts`` partitions by hash."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.empty(0, np.uint64)  # words sent lately needn't be shuffled again
         for batch in batches:
             for part in slices(batch, BLOCK_BYTES):
                 data, starts, _ = _words(part["text"], joined)
                 hashes, first = np.unique(_hashes(data, starts), return_index=True)
+                new = ~np.isin(hashes, sent, assume_unique=True)
+                hashes, first = hashes[new], first[new]
+                sent = np.concatenate([sent, hashes] if len(sent) < REMEMBERED else [hashes])
                 ends = np.append(starts[1:], len(data))
                 words = [data[a:b].tobytes() for a, b in zip(starts[first], ends[first], strict=True)]
                 yield pa.record_batch([hashes.view(np.int64), pa.array(words, pa.binary())], names=["hash", "word"])
@@ -211,6 +216,8 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     """doc_id and ``pieces``, the piece ids of each text."""
     blocks = _pack(docs).repartition("block")
     ranges, joined = max(LEAST_RANGES, docs.rdd.getNumPartitions()), table.joined
+    # A word has no more pieces than bytes.
+    count_type, id_type = np.min_scalar_type(LONGEST), np.min_scalar_type(len(table.bytes))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +239,7 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
             at = np.searchsorted(hashes, np.frombuffer(row.as_py(), np.uint64))
             sizes = offsets[at + 1] - offsets[at]
             own = flat[np.repeat(offsets[at] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
-            replies.append(sizes.astype(np.uint16).tobytes() + own.astype(np.uint32).tobytes())
+            replies.append(sizes.astype(count_type).tobytes() + own.astype(id_type).tobytes())
         return pa.table({"range": asked["range"], "block": asked["block"], "answer": pa.array(replies, pa.binary())})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,8 +251,8 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
                 sizes, flat = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
                 for answer in sorted(row["answers"] or [], key=lambda x: x["range"]):
                     n = int(asked[answer["range"]])
-                    sizes.append(np.frombuffer(answer["answer"], np.uint16, n).astype(np.int64))
-                    flat.append(np.frombuffer(answer["answer"], np.uint32, offset=2 * n).astype(np.int32))
+                    sizes.append(np.frombuffer(answer["answer"], count_type, n).astype(np.int64))
+                    flat.append(np.frombuffer(answer["answer"], id_type, offset=count_type.itemsize * n).astype(np.int32))
                 sizes, flat = np.concatenate(sizes), np.concatenate(flat)
                 begin, size = (np.cumsum(sizes) - sizes)[word], sizes[word]
                 ends = np.cumsum(size)
