@@ -53,8 +53,8 @@ def surrogate_key(key, day) -> Column:
 
 
 def country_code(c) -> Column:
-    """Normal form of a country code: trimmed, upper case; blank becomes NULL."""
-    norm = F.upper(F.trim(_col(c)))
+    """Normal form of a country code: without white space around it, upper case; blank becomes NULL."""
+    norm = F.upper(F.btrim(_col(c), F.lit(" \t\n\v\f\r")))
     return F.when(norm != F.lit(""), norm)
 
 

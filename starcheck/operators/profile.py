@@ -134,7 +134,11 @@ def approx_distinct(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFram
             .groupBy("table_name", "column_name")
             .agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
         )
-    return reduce(DataFrame.unionByName, parts)
+    estimates = reduce(DataFrame.unionByName, parts)
+    # An empty table has no cells, but its columns are still listed.
+    names = [(name, f.name) for name, df in tables.items() for f in df.schema.fields]
+    columns = estimates.sparkSession.createDataFrame(names, "table_name STRING, column_name STRING")
+    return columns.join(estimates, ["table_name", "column_name"], "left").fillna(0.0, ["approx_distinct"])
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starcheck.functions.columns import country_code
 from starcheck.operators.frames import distinct_rows
 from starcheck.operators.scd2 import snapshot
+from starcheck.session import cut_lineage
 
 ORDER_COLUMNS = ("Order_ID", "Item", "Amount", "Customer_ID", "Order_Date")
 FACT_COLUMNS = ("Order_ID", "Order_Date", "Customer_SK", "Country_ISO", "ShipStatus_SK", "Amount")
@@ -65,18 +66,20 @@ def resolve_orders(orders: DataFrame, dim_customer: DataFrame, customers: DataFr
     """Every non-NULL Order_ID with its keys resolved, or the reason it cannot enter the fact.
 
     Joins the current ship status while the headers are still partitioned by
-    Order_ID, then the customer version and country, both keyed by Customer_ID.
+    Order_ID, then one lookup of customer versions with their country.  The lookup
+    is stored first: a second operator on Customer_ID in the same plan would keep
+    adaptive execution from splitting the orders of a dominant customer.
     """
     heads = order_headers(orders)
     status = snapshot(dim_ship_status).select("Order_ID", "ShipStatus_SK")
     heads = heads.join(status, "Order_ID", "left")
     day = F.to_date(F.col("h.Order_Date"))
-    cust = dim_customer.select("Customer_ID", "Customer_SK", "Effective_From", "Effective_To").alias("d")
+    versions = dim_customer.select("Customer_ID", "Customer_SK", "Effective_From", "Effective_To")
+    cust = cut_lineage(versions.join(customer_country(customers), "Customer_ID", "left")).alias("d")
     lookup = F.col("h.Customer_ID") == F.col("d.Customer_ID")
     valid = (F.col("d.Effective_From") <= day) & (F.col("d.Effective_To").isNull() | (day < F.col("d.Effective_To")))
     resolved = heads.alias("h").join(cust, lookup & valid & ~F.col("h._conflicting"), "left")
-    resolved = resolved.select("h.*", F.col("d.Customer_SK").alias("Customer_SK"))
-    resolved = resolved.join(customer_country(customers), "Customer_ID", "left")
+    resolved = resolved.select("h.*", "d.Customer_SK", "d.Country_ISO")
     reason = (
         F.when(F.col("_conflicting"), F.lit("conflicting_order"))
         .when(F.col("Customer_ID").isNull(), F.lit("null_customer_id"))

@@ -8,7 +8,7 @@ they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,17 @@ def _castable(source: T.DataType, target: T.DataType) -> bool:
     return False
 
 
+def _cast(name: str, source: T.DataType, target: T.DataType) -> Column:
+    """A column under its declared type; a fraction where a whole number is declared fails the job."""
+    value = F.col(f"`{name}`")
+    if source == target:
+        return value
+    cast = value.cast(target)
+    if isinstance(source, T.DecimalType) and isinstance(target, T.LongType):
+        cast = F.when(value % 1 != 0, F.raise_error(F.lit(f"{name}: a fraction cannot become a whole number"))).otherwise(cast)
+    return cast.alias(name)
+
+
 def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
@@ -72,11 +83,7 @@ def read_staging(
     ]
     if wrong:
         raise SchemaDriftError(f"{path}: types cannot take the declared schema: {wrong}")
-    cols = [
-        F.col(f"`{f.name}`") if found[f.name] == f.dataType else F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-        for f in declared.fields
-    ]
-    return raw.select(*cols)
+    return raw.select(*[_cast(f.name, found[f.name], f.dataType) for f in declared.fields])
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
