@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcheck.llm.components import connected_components
+from starcheck.llm.components import connected_components, roots
 from starcheck.llm.words import WHITE_SPACE, Run, SpanHashes, buffers, mix, runs
 from starcheck.session import cut_lineage
 
@@ -95,20 +95,6 @@ def signatures(docs: DataFrame, n_words: int) -> DataFrame:
     )
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least node that each of n nodes reaches over the edges (a, b)."""
-    root = np.arange(n)
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def neighbour_links(signed: DataFrame, threshold: float) -> DataFrame:
     """Edges (a, b) that connect documents whose signatures look alike, from neighbours in all trees."""
     least = threshold * VALUES - SLACK * np.sqrt(VALUES * threshold * (1 - threshold))
@@ -129,7 +115,7 @@ def neighbour_links(signed: DataFrame, threshold: float) -> DataFrame:
                 i = i[(keys[i] == keys[i + step]).sum(1) >= least]
                 pairs.append(np.stack([i, i + step]))
             if pairs:
-                root = _roots(len(ids), *np.concatenate(pairs, 1))
+                root = roots(len(ids), *np.concatenate(pairs, 1))
                 moved = np.flatnonzero(root != np.arange(len(ids)))
                 yield pa.record_batch([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
 
