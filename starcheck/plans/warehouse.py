@@ -325,13 +325,29 @@ REQUIRED_FIELDS = (
 
 
 def warehouse_acceptance(spark: SparkSession, source_dir: str, as_of=AS_OF, audit_date=AUDIT_DATE) -> DataFrame:
-    """The six acceptance checks, with their values and whether each passed."""
+    """The six acceptance checks, with their values and whether each passed.
+
+    When an extract lacks a required field, no check passes.
+    """
     from starcheck.operators.profile import required_columns
     from starcheck.operators.frames import one_row
 
-    stg = read_all(spark, source_dir, ["stg_customer", "stg_order", "stg_order_line", "stg_shipping"])
-    s = built_star(spark, source_dir, as_of)
+    tables = ("stg_customer", "stg_order", "stg_order_line", "stg_shipping")
+    stg = {t: spark.read.parquet(table_path(source_dir, t)) for t in tables}
     found = required_columns(spark, stg, REQUIRED_FIELDS)
+    names = [
+        "required_columns_found",
+        "orphan_shipments",
+        "orphan_orders_customers",
+        "orphan_bridge_products",
+        "customers_with_history",
+        "under30_flag_mismatches",
+    ]
+    if not {c for df in stg.values() for c in df.columns}.issuperset(REQUIRED_FIELDS):
+        # No star can be built from such extracts, so the other checks have no value and don't pass.
+        rows = [(n, found.count() if n == names[0] else None, False) for n in names]
+        return spark.createDataFrame(rows, "check_name string, value bigint, passed boolean")
+    s = built_star(spark, source_dir, as_of)
     parts = [
         found.agg(
             F.count(F.lit(1)).alias("required_columns_found"),
@@ -343,14 +359,6 @@ def warehouse_acceptance(spark: SparkSession, source_dir: str, as_of=AS_OF, audi
         audit.history_versions(s["dim_customer"]).agg(F.count(F.lit(1)).alias("customers_with_history")),
         audit.stale_under30_flags(s["dim_customer"], audit_date).agg(F.count(F.lit(1)).alias("under30_flag_mismatches")),
     ]
-    names = [
-        "required_columns_found",
-        "orphan_shipments",
-        "orphan_orders_customers",
-        "orphan_bridge_products",
-        "customers_with_history",
-        "under30_flag_mismatches",
-    ]
     row = one_row(parts, names + ["_names_found"])
     passed = {
         "required_columns_found": F.col("_names_found") == len(REQUIRED_FIELDS),

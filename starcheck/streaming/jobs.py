@@ -245,6 +245,7 @@ def daily_sales_by_country_stream(
 
     src = source_path or table_path(source_dir, "stg_order")
     run_stream(read_stream(spark, src, "stg_order", max_files_per_trigger), handle, f"{state}/_checkpoint")
-    return spark.read.schema(
-        "order_day DATE, Country_ISO STRING, order_rows BIGINT, amount DECIMAL(38,9), order_month DATE"
-    ).parquet(days_path).select("order_day", "Country_ISO", "order_rows", "amount")
+    schema = "order_day DATE, Country_ISO STRING, order_rows BIGINT, amount DECIMAL(38,9), order_month DATE"
+    # Makes the folder if no order has been valid yet.
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("order_month").parquet(days_path)
+    return spark.read.schema(schema).parquet(days_path).select("order_day", "Country_ISO", "order_rows", "amount")

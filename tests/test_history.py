@@ -46,6 +46,12 @@ def test_null_key_or_date_is_dropped(spark):
     assert versions(spark, rows) == [("B", d(2), None, True)]
 
 
+def test_surrogate_keys_of_early_dates_and_negative_keys_are_distinct(spark):
+    days = [dt.date(1845, 3, 30), dt.date(1899, 12, 31), dt.date(1900, 1, 1), dt.date(2119, 1, 12)]
+    rows = spark.createDataFrame([(key, day) for key in (-1, 0, 1) for day in days], "key long, day date")
+    assert rows.select(surrogate_key("key", "day")).distinct().count() == 12
+
+
 def test_surrogate_key_is_key_times_factor_plus_days(spark):
     row = spark.range(1).select(surrogate_key(F.lit(1), F.lit(dt.date(2020, 1, 1))).alias("sk")).first()
     assert row.sk == 143829

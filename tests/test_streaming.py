@@ -80,3 +80,10 @@ def test_daily_sales_stream_counts_repeats_once(spark, tmp_path):
         .agg(F.count(F.lit(1)).cast("bigint").alias("order_rows"), F.sum("Amount").alias("amount"))
     )
     _same(out, expected)
+
+
+def test_daily_sales_without_valid_orders_are_empty(spark, tmp_path):
+    source, landing = data_dir("odd"), str(tmp_path / "landing")
+    read_raw(spark, source, "stg_order").withColumn("Order_ID", F.lit(None).cast("long")).write.parquet(landing)
+    out = streaming.daily_sales_by_country_stream(spark, source, source_path=landing, state_dir=str(tmp_path / "state"))
+    assert out.columns == ["order_day", "Country_ISO", "order_rows", "amount"] and out.count() == 0
