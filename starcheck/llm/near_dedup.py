@@ -11,9 +11,12 @@ similarity of at least the threshold; linked documents form components.
    are sparse it goes down to ``LEAST_DEPTH`` values.  Neighbours whose
    signatures look alike form candidate clusters.
 3. Each cluster is settled on full shingle sets.  Members are compared until all
-   are linked or all pairs are seen, so no link within a cluster is lost.  A
-   large cluster is dealt out in parts; documents that its main component hasn't
-   taken up then visit every part.
+   are linked or all pairs are seen, so no link within a cluster is lost.
+4. A large cluster, such as pages that share a template, is never held by one
+   task.  Documents with equal signature values are settled in small parts first,
+   which joins groups of copies.  What is still apart then meets by its rarest
+   shingles: at the threshold two sets must share one of them, and a template's
+   shingles are not among them.
 
 Candidates are as complete as MinHash makes them: at similarity 0.8 a pair shares
 a prefix in at least one of 20 trees with a chance above 0.9999.
@@ -25,7 +28,7 @@ Document ids must be unique.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +46,10 @@ WINDOW = 24
 # Share of equal signature values from which two documents may be similar: five
 # standard deviations below what a pair at the similarity threshold shows.
 SLACK = 5.0
-PART = 256
+# Documents that one task compares in full, and documents on either side that meet by a shingle.
+PART, BLOCK = 256, 2048
+# How often a large cluster is dealt out in parts, and by how many signature values.
+DEALS, DEALT_BY = 4, 2
 FILTER_BITS = 1 << 22
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -189,57 +195,113 @@ def _with_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
 def _components(docs: DataFrame, signed: DataFrame, n_words: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for the documents of ``signed`` that have a similar one."""
     clusters = connected_components(neighbour_links(signed, percent / 100))
-    parts = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count("*") / PART).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    placed = clusters.join(parts, F.col("component") == F.col("cluster")).select(
-        "cluster", "parts", part.alias("part"), F.col("node").alias("doc")
-    )
+    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg((F.count("*") > PART).alias("large"))
+    placed = clusters.join(sizes, F.col("component") == F.col("cluster")).select("cluster", "large", F.col("node").alias("doc"))
     members = cut_lineage(_with_texts(docs, cut_lineage(placed)))
-    within = lambda rows: _settle(rows, n_words, percent)
-    whole = within(members.where("parts = 1")).select(F.col("a").alias("node"), F.col("b").alias("component"))
-    large = members.where("parts > 1")
-    return whole if large.isEmpty() else whole.union(_join_parts(large, within))
+    small = members.where("NOT large").withColumn("part", F.lit(0).cast("long"))
+    whole = _settle(small, n_words, percent).select(F.col("a").alias("node"), F.col("b").alias("component"))
+    large = members.where("large").drop("large")
+    return whole if large.isEmpty() else whole.union(_large_components(large, signed, n_words, percent))
+
+
+def _large_components(members: DataFrame, signed: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` for the linked documents of large clusters."""
+    links = cut_lineage(_settle(_dealt(members, signed), n_words, percent).where("a <> b").select("a", "b"))
+    found = connected_components(links)
+    known = cut_lineage(
+        members.select("cluster", F.col("doc_id").alias("doc"))
+        .join(found, F.col("doc") == F.col("node"), "left")
+        .select("cluster", "doc", F.coalesce("component", "doc").alias("known"))
+    )
+    apart = known.groupBy(F.col("cluster").alias("_cluster")).agg(F.min("known").alias("least"), F.max("known").alias("most"))
+    apart = known.join(apart.where("least < most"), F.col("cluster") == F.col("_cluster"), "left_semi")
+    if apart.isEmpty():
+        return found
+    sets = cut_lineage(_sets(members.select("doc_id", "text"), n_words).join(apart, F.col("doc_id") == F.col("doc")).drop("doc_id"))
+    return connected_components(links.union(_similar(sets, _meetings(sets, percent), percent)))
+
+
+def _dealt(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """Members several times over, in parts of documents with some equal signature values."""
+    turns = signed.select(F.col("doc_id").alias("doc"), "signature", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))).alias("turn"))
+    values = F.expr(f"substring(signature, {DEALT_BY} * turn + 1, {DEALT_BY})")
+    groups = members.select("cluster", "doc_id").join(turns, F.col("doc_id") == F.col("doc")).select(
+        "doc", "turn", F.xxhash64("cluster", "turn", values).alias("group")
+    )
+    groups = cut_lineage(groups)
+    parts = groups.groupBy(F.col("group").alias("cluster")).agg(F.count("*").alias("held")).where("held > 1")
+    part = F.pmod(F.xxhash64("doc", "turn"), F.ceil(F.col("held") / PART))
+    placed = groups.join(parts, F.col("group") == F.col("cluster")).select("cluster", part.alias("part"), "doc")
+    return members.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("doc")).drop("doc")
 
 
-def _join_parts(members: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node`` and ``component`` for clusters that were dealt out in parts.
+def _sets(docs: DataFrame, n_words: int) -> DataFrame:
+    """doc_id and the hashes of its shingles."""
 
-    The document that most others lead to within a part visits all parts; what is
-    linked to it anywhere is the cluster's main component.  Every document left
-    apart then visits all parts as well, so each pair that isn't linked yet meets.
-    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begin = 0
+            for run in runs(batch["text"], WHITE_SPACE, lower=True):
+                sets = shingle_sets(run, n_words)
+                offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                hashes = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+                yield pa.record_batch([batch["doc_id"].slice(begin, len(run)), hashes], names=["doc_id", "shingles"])
+                begin += len(run)
 
-    def visited(guests: DataFrame) -> DataFrame:
-        """Parts settled again with ``guests`` (of, guest) among them."""
-        away = (
-            members.join(guests, (F.col("cluster") == F.col("of")) & (F.col("doc_id") == F.col("guest")))
-            .withColumn("home", F.col("part"))
-            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            .where("part <> home")
-        )
-        return cut_lineage(settle(members.union(away.select(*members.columns))))
-
-    held = settle(members).groupBy("cluster", "b").agg(F.count("*").alias("held"))
-    guides = cut_lineage(held.groupBy(F.col("cluster").alias("of")).agg(F.max_by("b", F.struct("held", "b")).alias("guest")))
-    found = visited(guides)
-    main = found.join(guides, (F.col("cluster") == F.col("of")) & (F.col("a") == F.col("guest"))).select(
-        F.col("cluster").alias("_cluster"), F.col("part").alias("_part"), F.col("b").alias("_main"), "guest"
+    return docs.mapInArrow(read, "doc_id long, shingles array<long>")
+
+
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a cluster's documents, not known to be linked, that may be similar.
+
+    With all shingles in one order, the rarest first, the place of the first one that
+    two sets share bounds how many they share.  ``reach`` is the size up to which
+    another set can be similar by that bound.
+    """
+    rows = sets.select("cluster", "doc", "known", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = rows.groupBy(F.col("cluster").alias("_cluster"), F.col("shingle").alias("_shingle")).agg(F.count("*").alias("n"))
+    same = (F.col("cluster") == F.col("_cluster")) & (F.col("shingle") == F.col("_shingle"))
+    # Shingles of one document alone come first in its order and meet nothing.
+    shared = rows.join(held.where("n > 1"), same).groupBy("cluster", "doc", "known", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared")
     )
-    # All of the main component counts as one node from here on, named by its guide.
-    nodes = cut_lineage(
-        found.join(main, (F.col("cluster") == F.col("_cluster")) & (F.col("part") == F.col("_part")))
-        .select("cluster", F.col("a").alias("doc"), F.when(F.col("b") == F.col("_main"), F.col("guest")).otherwise(F.col("a")).alias("as"))
-        .distinct()
+    rarest = shared.select("*", F.posexplode("shared").alias("place", "rare")).select(
+        "cluster",
+        F.col("rare.shingle").alias("shingle"),
+        "doc",
+        "known",
+        "size",
+        F.expr(f"({100 + percent} * (size(shared) - place)) div {percent} - size").alias("reach"),
     )
-    apart = nodes.where("doc = as").join(guides, F.col("as") == F.col("guest"), "left_anti")
-    if not apart.isEmpty():
-        met = visited(apart.select(F.col("cluster").alias("of"), F.col("doc").alias("guest")))
-        one, other = (nodes.select(F.col("doc").alias(f"_{x}"), F.col("as").alias(x)) for x in ("from", "to"))
-        links = met.where("a <> b").join(one, F.col("a") == F.col("_from")).join(other, F.col("b") == F.col("_to"))
-        joined = connected_components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
-        nodes = nodes.join(joined, F.col("as") == F.col("node"), "left").select("doc", F.coalesce("component", "as").alias("as"))
-    least = nodes.groupBy(F.col("as").alias("_as")).agg(F.min("doc").alias("component"))
-    return nodes.join(least, F.col("as") == F.col("_as")).select(F.col("doc").alias("node"), "component")
+    rarest = cut_lineage(rarest.where(F.col("reach") * 100 >= F.col("size") * percent))
+    # Documents of the component that holds most of a shingle's are linked: only the others have to meet all.
+    counts = rarest.groupBy("cluster", "shingle", "known").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    counts = counts.groupBy(F.col("cluster").alias("_cluster"), F.col("shingle").alias("_shingle")).agg(
+        F.max_by("known", F.struct("n", "known")).alias("main"),
+        F.ceil(F.sum("n") / BLOCK).alias("all_blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("other_blocks"),
+        F.min("least").alias("least"),
+    )
+    meeting = rarest.join(counts.where("other_blocks > 0"), same).where("reach >= least")
+    block = lambda blocks: F.pmod(F.xxhash64("doc"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    on = ["cluster", "shingle", "block", "other_block"]
+    columns = ["cluster", "shingle", "doc", "known", "size", "reach"]
+    hosts = meeting.select(*columns, block("all_blocks").alias("block"), every("other_blocks").alias("other_block"))
+    guests = meeting.where("known <> main").select(
+        *columns, every("all_blocks").alias("block"), block("other_blocks").alias("other_block")
+    )
+    pairs = hosts.alias("x").join(guests.alias("y"), on).where("x.known <> y.known AND x.size <= y.reach AND y.size <= x.reach")
+    return pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
+def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets have the least similarity or more."""
+    one, other = (sets.select(F.col("doc").alias(f"_{x}"), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+    both = pairs.join(one, F.col("a") == F.col("_a")).join(other, F.col("b") == F.col("_b"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    least = percent * (F.size("a_set") + F.size("b_set"))
+    return both.where((100 + percent) * common >= least).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starcheck.llm import licenses, line_dedup, mixing, near_dedup, pieces, substring_dedup, toxicity
 
@@ -99,6 +100,28 @@ def test_large_clusters_are_joined_over_their_parts(spark, monkeypatch):
     assert found == {i: (0 if i < 60 else 100,) for i, _ in copies}
 
 
+def test_pages_of_one_template_are_never_compared_all_at_once(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART", 16)
+    monkeypatch.setattr(near_dedup, "BLOCK", 16, raising=False)
+    held, settle = [], near_dedup._settle
+
+    def watched(members, *args):
+        held.append(members.groupBy("cluster", "part").count().agg(F.max("count")).first()[0] or 0)
+        return settle(members, *args)
+
+    monkeypatch.setattr(near_dedup, "_settle", watched)
+    # Made-up pages: 70 words of a template and 30 of their own; every tenth has two changed copies.
+    template, texts = [f"t{i}" for i in range(70)], {}
+    for page in range(200):
+        words = template + [f"p{page}w{i}" for i in range(30)]
+        texts[page] = words
+        if page % 10 == 0:
+            texts[1000 + page], texts[2000 + page] = [*words[:-4], *"abcd"], ["x", *words[1:]]
+    pages = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    assert by_id(near_dedup.near_duplicates(pages, 2), "component_id") == {i: (i % 1000,) for i in texts}
+    assert max(held) <= 4 * 16
+
+
 def test_mix_meets_targets_and_limits(docs, rows):
     taken = mixing.mix(docs).collect()
     assert len(taken) == len(rows) and max(r["copies"] for r in taken) <= 2
