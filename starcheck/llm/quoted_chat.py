@@ -8,8 +8,14 @@ hashed, and joined to the hashes of earlier messages; the fullest match wins, an
 of equal messages the earliest.  Following these links to their start gives each
 message its conversation and place, and the quotes are taken out.
 
-Only Spark functions are used.  Equal messages are aggregated to one row before
-the join, so a greeting that opens a third of all conversations is no hot spot.
+Messages may say in which exchange they were sent: a mailbox, channel or ticket.
+A message then answers only messages of its own exchange, so conversations that
+open with the same greeting stay apart.  Without it nothing tells equal messages
+apart, and replies to them meet at the earliest.
+
+Only Spark functions are used.  Equal messages of an exchange are aggregated to one
+row before the join, so a greeting that opens a third of all conversations is no
+hot spot.
 Null texts are empty; a message without a time is never an original and answers
 nothing.  Message ids must be unique.
 """
@@ -64,36 +70,37 @@ def _forms(whole: F.Column, own: F.Column, lines: F.Column) -> F.Column:
 
 
 def answered(parsed: DataFrame) -> DataFrame:
-    """message_id and parent_id for each message that quotes an earlier one."""
+    """message_id and parent_id for each message that quotes an earlier one of its exchange."""
     top = F.filter("quoted", lambda line: quote_level(line) == 0)
     longest = F.array_max(F.transform(top, lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))["line"]
     originals = parsed.where("sent IS NOT NULL").select(
-        "message_id", "sent", F.explode(_forms(F.coalesce("text", F.lit("")), F.col("own"), F.split("own", "\n", -1))).alias("form")
-    )
-    first = originals.groupBy(F.col("form.kind").alias("_kind"), F.col("form.hash").alias("_hash")).agg(
-        F.min(F.struct("sent", "message_id")).alias("original")
+        "message_id", "exchange", "sent", F.explode(_forms(F.coalesce("text", F.lit("")), F.col("own"), F.split("own", "\n", -1))).alias("form")
     )
+    first = originals.groupBy(
+        F.col("exchange").alias("_exchange"), F.col("form.kind").alias("_kind"), F.col("form.hash").alias("_hash")
+    ).agg(F.min(F.struct("sent", "message_id")).alias("original"))
     quotes = parsed.where(F.size("quoted") > 0).select(
         "message_id",
+        "exchange",
         "sent",
         F.explode(_forms(F.array_join("quoted", "\n"), F.array_join(top, "\n"), F.array_compact(F.array(longest)))).alias("form"),
     )
-    found = quotes.join(first, (F.col("form.kind") == F.col("_kind")) & (F.col("form.hash") == F.col("_hash"))).where(
-        "original.sent < sent"
-    )
+    same = (F.col("form.kind") == F.col("_kind")) & (F.col("form.hash") == F.col("_hash"))
+    found = quotes.join(first, F.col("exchange").eqNullSafe(F.col("_exchange")) & same).where("original.sent < sent")
     return found.groupBy("message_id").agg(F.min(F.struct("_kind", "original")).alias("best")).select(
         "message_id", F.col("best.original.message_id").alias("parent_id")
     )
 
 
 def conversations(messages: DataFrame) -> DataFrame:
-    """Messages (message_id, sent, role, text) as conversations in reply order.
+    """Messages (message_id, sent, role, text, and exchange if known) as conversations in reply order.
 
     Returns conversation_id (its first message), position (0 for the first message,
     then one more than the message answered), message_id, parent_id, sent, role,
     text without quotes, and the deepest quote level found.
     """
-    parsed = parse_quotes(messages.select("message_id", "sent", "role", "text"))
+    exchange = F.col("exchange") if "exchange" in messages.columns else F.lit(None).cast("string").alias("exchange")
+    parsed = parse_quotes(messages.select("message_id", exchange, "sent", "role", "text"))
     links = answered(parsed).withColumnRenamed("message_id", "_id")
     level = F.coalesce(F.array_max(F.transform("lines", lambda line: line["level"])), F.lit(0))
     found = cut_lineage(

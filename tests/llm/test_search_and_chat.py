@@ -63,3 +63,14 @@ def test_quotes_link_messages_and_are_removed(spark):
         6: (6, 0, ""),
     }
     assert quoted_chat.conversations(frame.where(F.lit(False))).count() == 0
+
+
+def test_equal_openings_of_different_exchanges_stay_apart(spark):
+    rows = [  # made-up messages
+        (10 * k + turn, f"room {k}", turn, "ann", text)
+        for k in range(1, 4)
+        for turn, text in enumerate(["Hello, can you help me?", f"> Hello, can you help me?\nYes, with number {k}."])
+    ]
+    frame = spark.createDataFrame(rows, "message_id long, exchange string, sent int, role string, text string")
+    found = {r["message_id"]: (r["conversation_id"], r["position"]) for r in quoted_chat.conversations(frame).collect()}
+    assert found == {10 * k + turn: (10 * k, turn) for k in range(1, 4) for turn in range(2)}
