@@ -3,10 +3,12 @@
 A template is a licence text in which ``[...]`` is optional and ``{n}`` stands
 for up to n replaceable words, such as a holder's name; a group may hold others.
 It is compiled to an automaton over words.  A text matches where all mandatory
-words follow one another exactly.  A few short phrases count by themselves.
+words follow one another exactly.  Wordings of one licence are separated by ``|``.
+Of templates that match the same words the longest counts, so a licence that adds
+conditions to another isn't taken for it.  A few short phrases count by themselves.
 
 Texts are read whole, in one pass without a shuffle; only texts that hold a
-template's longest mandatory word are walked by its automaton.  Null and empty
+template's mandatory words are walked by its automaton.  Null and empty
 texts hold nothing.
 """
 
@@ -28,14 +30,70 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided "
+    "that the following conditions are met [1] redistributions of source code must retain the above copyright notice this "
+    "list of conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright "
+    "notice this list of conditions and the following disclaimer in the documentation and or other materials provided "
+    "with the distribution"
+)
+GNU_LICENSES = {
+    "gpl-2.0": ("general", "2"),
+    "gpl-3.0": ("general", "3"),
+    "lgpl-2.0": ("library general", "2"),
+    "lgpl-2.1": ("lesser general", "2 1"),
+    "lgpl-3.0": ("lesser general", "3"),
+    "agpl-3.0": ("affero general", "3"),
+}
+CREATIVE_COMMONS = {
+    "by": "attribution",
+    "by-sa": "attribution sharealike | attribution share alike",
+    "by-nc": "attribution noncommercial | attribution non commercial",
+    "by-nd": "attribution noderivatives | attribution noderivs | attribution no derivative works",
+    "by-nc-sa": "attribution noncommercial sharealike | attribution noncommercial share alike",
+    "by-nc-nd": "attribution noncommercial noderivatives | attribution noncommercial noderivs | "
+    "attribution noncommercial no derivative works",
+}
+
+
+def gnu_notice(name: str, version: str) -> str:
+    """The notice that the GNU licences ask for, and its common short forms."""
+    published = "[as published by the free software foundation]"
+    given = "[this {3} is] [free software] [you can] redistribute it and or modify it under the terms of"
+    later = "[of the license] [or at your option any later version]"
+    return (
+        f"[this {{3}} is] licensed under the gnu {name} public license {published} [either] version {version} {later} | "
+        f"{given} the gnu {name} public license {published} [either] version {version} {published} {later} | "
+        f"{given} version {version} of the gnu {name} public license {published}"
+    )
+
+
+def creative_commons_notice(kind: str, version: str) -> str:
+    """The notice of a Creative Commons licence, by its short name or by its full one."""
+    short = f"[this {{3}} is] licensed under [a] [the] [creative commons] cc {kind.replace('-', ' ')} {version} [international] [license]"
+    full = (
+        f"[this {{3}} is] licensed under [a] [the] [terms of the] creative commons {name.strip()} {version} "
+        "[international] [unported] [generic] [public] [license]"
+        for name in CREATIVE_COMMONS[kind].split("|")
+    )
+    return " | ".join([short, *full])
+
+
 # Common licence notices, and the short permissive licences in full.
 TEMPLATES = {
+    **{label: gnu_notice(*named) for label, named in GNU_LICENSES.items()},
+    **{
+        f"cc-{kind}-{version}": creative_commons_notice(kind, version.replace(".", " "))
+        for kind in CREATIVE_COMMONS
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    },
+    "mpl-1.1": "subject to the mozilla public license version 1 1 [the license] [you may not use this file except in compliance "
+    "with the license]",
+    "mpl-2.0": "[this source code form is] subject to the terms of the mozilla public license v 2 0 [if a copy of the mpl was not "
+    "distributed with this file you can obtain one at {1} mozilla org mpl 2 0]",
     "mit-notice": "[this {3} is] [licensed] [released] [distributed] [available] under the [terms of the] mit license",
     "apache-2.0": "licensed under the apache license version 2 0 [the license you may not use this file except in "
     "compliance with the license]",
-    "gpl-3.0": "[this {3} is] licensed under the gnu general public license [as published by the free software "
-    "foundation] [either] version 3 [of the license] [or at your option any later version]",
-    "cc-by-nc-4.0": "[this {3} is] licensed under [a] [the] [creative commons] cc by nc 4 0 [international] [license]",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
@@ -44,11 +102,9 @@ TEMPLATES = {
     "of the software",
     "isc": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby "
     "granted provided that the above copyright notice and this permission notice appear in all copies",
-    "bsd-2-clause": "redistribution and use in source and binary forms with or without modification are permitted provided "
-    "that the following conditions are met [1] redistributions of source code must retain the above copyright notice this "
-    "list of conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright "
-    "notice this list of conditions and the following disclaimer in the documentation and or other materials provided "
-    "with the distribution",
+    "bsd-2-clause": BSD_CONDITIONS,
+    "bsd-3-clause": f"{BSD_CONDITIONS} [3] neither the name of {{12}} nor the names of [its] [other] contributors may be "
+    "used to endorse or promote products derived from this software without specific prior written permission",
 }
 
 ANY = 0
@@ -86,7 +142,8 @@ class Automaton:
             elif token[0] == "{":
                 first = at
                 for _ in range(int(token[1:-1])):
-                    made.arcs[at][ANY] = (at := made._state())
+                    before, at = at, made._state()
+                    made.arcs[before][ANY] = at
                     made.free[first].append(at)
             else:
                 before, at = at, made._state()
@@ -138,10 +195,11 @@ class Scanner:
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
         self.phrases = [(hashes_of(text.split()), label) for text, label in phrases.items()]
         self.templates = []
-        for label, text in templates.items():
+        for label, text in ((label, text) for label, texts in templates.items() for text in texts.split("|")):
             automaton = Automaton.compile(text)
             key = hashes_of([max(automaton.mandatory, key=len)])[0]
-            self.templates.append((label, automaton, key, np.array(sorted(automaton.first_words()), np.uint64)))
+            needed = np.array(hashes_of(automaton.mandatory), np.uint64)
+            self.templates.append((label, automaton, key, needed, np.array(sorted(automaton.first_words()), np.uint64)))
 
     def scan(self, run: Run) -> dict[int, list[Match]]:
         """Matches by text of the run, phrases first."""
@@ -156,18 +214,34 @@ class Scanner:
                 found.setdefault(int(texts[i]), []).append(
                     Match(label, int(i - run.first[texts[i]]), len(phrase), 0.5, True)
                 )
-        for label, automaton, key, first in self.templates:
+        whole: dict[int, list[Match]] = {}
+        for label, automaton, key, needed, first in self.templates:
             for text in np.unique(texts[words == np.uint64(key)]):
                 begin, end = int(run.first[text]), int(run.first[text + 1])
                 own, after = words[begin:end], 0
+                if not np.isin(needed, own).all():
+                    continue
                 for at in np.flatnonzero(np.isin(own, first)):
                     if at >= after and (n := automaton.match(_ahead(own, at))):
                         after = at + n
                         share = min(1.0, 0.5 + 0.5 * n / automaton.length)
-                        found.setdefault(int(text), []).append(Match(label, int(at), n, share, False))
+                        whole.setdefault(int(text), []).append(Match(label, int(at), n, share, False))
+        for text, matches in whole.items():
+            found.setdefault(text, []).extend(_longest(matches))
         return found
 
 
+def _longest(matches: list[Match]) -> list[Match]:
+    """Matches without those whose words all belong to a longer one, in the order of their places."""
+    kept, reached = [], 0
+    for match in sorted(matches, key=lambda m: (m.word, -m.n_words)):
+        end = match.word + match.n_words
+        if end > reached or (kept and (match.word, match.n_words) == (kept[-1].word, kept[-1].n_words)):
+            kept.append(match)
+            reached = max(reached, end)
+    return kept
+
+
 def _ahead(words: np.ndarray, at: int) -> Iterator[int]:
     """The words from a place on, one by one: a match reads no further than it needs."""
     return (int(words[i]) for i in range(at, len(words)))

@@ -171,6 +171,64 @@ def test_licence_templates_accept_only_exact_mandatory_words(spark):
     assert found == {0: {"isc"}, 1: set(), 2: {"mit", "mit-notice", "apache-2"}, 3: set()}
 
 
+GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the distribution.
+"""
+NOTICES = [
+    ("gpl-2.0", GNU.format("program", "General", "2")),
+    ("gpl-3.0", GNU.format("program", "General", "3")),
+    ("lgpl-2.1", GNU.format("library", "Lesser General", "2.1")),
+    ("lgpl-3.0", GNU.format("library", "Lesser General", "3")),
+    ("agpl-3.0", GNU.format("program", "Affero General", "3")),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "mpl-1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this '
+        "file except in compliance with the License.",
+    ),
+    *(
+        (f"cc-{kind}-{number[:3]}", f"This work is licensed under a Creative Commons {name} {number} License.")
+        for kind, name, number in [
+            ("by", "Attribution", "4.0 International"),
+            ("by-sa", "Attribution-ShareAlike", "4.0 International"),
+            ("by-nc", "Attribution-NonCommercial", "4.0 International"),
+            ("by-nd", "Attribution-NoDerivatives", "4.0 International"),
+            ("by-nc-sa", "Attribution-NonCommercial-ShareAlike", "4.0 International"),
+            ("by-nc-nd", "Attribution-NonCommercial-NoDerivs", "3.0 Unported"),
+        ]
+    ),
+    ("bsd-2-clause", BSD),
+    (
+        "bsd-3-clause",
+        BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
+]
+
+
+def test_standard_notices_are_found_by_their_official_wording(spark):
+    texts = spark.createDataFrame([(i, f"Some words. {text} More.") for i, (_, text) in enumerate(NOTICES)], "doc_id long, text string")
+    found = by_id(licenses.license_matches(texts), "found")
+    assert {label: [m["label"] for m in found[i][0]] for i, (label, _) in enumerate(NOTICES)} == {label: [label] for label, _ in NOTICES}
+
+
+def test_replaceable_words_are_limited():
+    automaton = licenses.Automaton.compile("by {2} only")
+    match = lambda text: automaton.match(licenses.hashes_of(text.split()))
+    assert [match(text) for text in ("by only", "by a only", "by a b only", "by a b c only")] == [2, 3, 4, 0]
+
+
 def test_chain_equals_summing_over_all_taggings():
     rng = np.random.default_rng(3)
     emission, begins, coupling = rng.normal(size=9), np.zeros(9, bool), 1.3
