@@ -7,6 +7,10 @@ both those it chose and those that chose it, and each node keeps its best.  A
 query starts from its own node and repeatedly visits the neighbours of the best
 nodes seen so far.  All vectors are indexed.
 
+A larger table needs more rounds and steps for the same recall, so neither number
+is fixed: rounds end when they change few edges, and steps when they change few of
+the best results.
+
 Equal vectors share one node, however many there are; a node remembers the
 smallest ids it stands for, as many as a result can hold.  Vectors that are null
 or zero, or hold a null or non-finite component, take no part.  Vectors of
@@ -26,18 +30,19 @@ from starcheck.llm.exact_search import finite
 from starcheck.llm.words import buffers
 from starcheck.session import cut_lineage
 
-NEIGHBOURS = 16
+NEIGHBOURS = 24
 ORDERS, ORDER_BLOCK, PIVOTS = 16, 2048, 32
-ROUNDS = 2
-BEAM, STEPS = 256, 5
+BEAM = 256
+# Shares of edges and of best results that may still change in the last round and step.
+EDGES_SETTLED, RESULTS_SETTLED = 0.02, 0.001
 
 EDGES = "a long, b long, score double"
 
 
 def _best(edges: DataFrame, k: int) -> DataFrame:
-    """The k best distinct edges of each node."""
+    """The k best distinct edges of each node; one is new if it has only come up as such."""
     order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    once = edges.groupBy("a", "b").agg(F.max("score").alias("score"))
+    once = edges.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new"))
     return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
 
 
@@ -52,11 +57,18 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out / np.sqrt((out**2).sum(1, keepdims=True)), sizes
 
 
-def _similar(ids: np.ndarray, unit: np.ndarray, sizes: np.ndarray, k: int) -> list[np.ndarray]:
-    """Edges from each vector to its k best among the others given."""
+def _similar(
+    ids: np.ndarray, unit: np.ndarray, sizes: np.ndarray, k: int, new: np.ndarray | None = None, worst: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """Edges from each vector to its k best among the others given.
+
+    Two that aren't ``new`` have met before, and only what scores above a vector's ``worst`` is of use to it.
+    """
     score = unit @ unit.T
     score[sizes[:, None] != sizes[None, :]] = -np.inf
     np.fill_diagonal(score, -np.inf)
+    if new is not None:
+        score[~(new[:, None] | new) | (score <= worst[:, None])] = -np.inf
     k = min(k, len(ids) - 1)
     if k < 1:
         return [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -104,7 +116,7 @@ def first_graph(nodes: DataFrame, seed: int = 0) -> DataFrame:
     order = ["turn", "place", "id"]
     placed = nodes.select("id", "vector").mapInArrow(project, f"turn int, place double, id long, vector {kind}")
     ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _best(ranged.mapInArrow(link, EDGES), NEIGHBOURS)
+    return _best(ranged.mapInArrow(link, EDGES).withColumn("new", F.lit(True)), NEIGHBOURS)
 
 
 def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -115,28 +127,36 @@ def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
             parts = []
             for i in range(len(batch)):
                 met = batch["met"][i].values
-                parts.append(_similar(met.field("id").to_numpy(), *_unit(met.field("vector")), NEIGHBOURS // 2))
+                new, worst = met.field("new").to_numpy(zero_copy_only=False), met.field("worst").to_numpy()
+                parts.append(_similar(met.field("id").to_numpy(), *_unit(met.field("vector")), NEIGHBOURS, new, worst))
             if parts:
                 yield _table(parts)
 
     # Many nodes may choose the same one; it hears of the nearest of them.
-    chosen_by = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"), NEIGHBOURS)
-    around = graph.select("a", "b").union(chosen_by.select("a", "b")).distinct()
+    chosen_by = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score", "new"), NEIGHBOURS)
+    around = graph.union(chosen_by.select(*graph.columns)).groupBy("a", "b").agg(F.max("new").alias("new"))
+    full = F.when(F.count("*") == NEIGHBOURS, F.min("score")).otherwise(-2.0)
+    worst = graph.groupBy(F.col("a").alias("_a")).agg(full.alias("worst"))
+    known = nodes.select("id", "vector").join(worst, F.col("id") == F.col("_a"), "left").fillna(-2.0, "worst")
     met = (
-        around.join(nodes.select("id", "vector"), F.col("b") == F.col("id"))
+        around.join(known, F.col("b") == F.col("id"))
         .groupBy("a")
-        .agg(F.collect_list(F.struct("id", "vector")).alias("met"))
+        .agg(F.collect_list(F.struct("id", "vector", "new", "worst")).alias("met"), F.max("new").alias("any_new"))
+        .where("any_new")
         .select("met")
     )
-    return _best(graph.union(met.mapInArrow(introduce, EDGES)), NEIGHBOURS)
+    found = met.mapInArrow(introduce, EDGES).withColumn("new", F.lit(True))
+    return _best(graph.withColumn("new", F.lit(False)).union(found), NEIGHBOURS)
 
 
-def build_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Neighbour graph (a, b, score) over ``nodes`` (id, vector)."""
+def build_graph(nodes: DataFrame) -> DataFrame:
+    """Neighbour graph (a, b, score, new) over ``nodes`` (id, vector), after rounds until few edges change."""
     graph = cut_lineage(first_graph(nodes))
-    for _ in range(rounds):
+    while True:
         graph = cut_lineage(descend(graph, nodes))
-    return graph
+        changed, edges = graph.agg(F.count_if("new"), F.count("*")).first()
+        if changed <= EDGES_SETTLED * edges:
+            return graph
 
 
 def _cosine(a: str, b: str) -> F.Column:
@@ -170,8 +190,8 @@ def _directions(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, sizes
 
 
-def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Greedy search from the nodes in ``starts`` (id): the best nodes seen (a, b, score).
+def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame, k: int) -> DataFrame:
+    """Greedy search from the nodes in ``starts`` (id), until few of the k best change: the best nodes seen (a, b, score).
 
     Scores on the way are those of the short forms; the caller compares what is found.
     """
@@ -189,15 +209,19 @@ def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame, steps: int = STE
             yield pa.record_batch([batch["a"], batch["b"], pa.array(score.astype(np.float64))], names=["a", "b", "score"])
 
     seen = asked.select("a", F.col("a").alias("b"), F.lit(2.0 * 127**2).alias("score"), F.lit(True).alias("new"))
-    for _ in range(steps):
+    while True:
         # Only nodes that are new to the beam have neighbours that haven't been looked at.
         ahead = seen.where("new").join(links, F.col("b") == F.col("from")).select("a", F.col("to").alias("b")).distinct()
         fresh = ahead.join(seen.select("a", "b"), ["a", "b"], "left_anti")
         scored = fresh.join(short, F.col("b") == F.col("id")).join(asked, "a").select("a", "b", "asked", "code")
         both = seen.withColumn("new", F.lit(False)).union(scored.mapInArrow(compare, EDGES).withColumn("new", F.lit(True)))
         order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-        seen = cut_lineage(both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= BEAM).drop("rank"))
-    return seen.select("a", "b", "score")
+        ranked = cut_lineage(both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= BEAM))
+        seen = ranked.drop("rank")
+        # A node is the first of its own results.
+        changed, best = ranked.where(F.col("rank") <= k + 1).agg(F.count_if("new"), F.count("*")).first()
+        if changed <= RESULTS_SETTLED * best:
+            return seen.select("a", "b", "score")
 
 
 def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
@@ -219,7 +243,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     own = queries.join(nodes.select(F.col("vector").alias("_vector"), F.col("id").alias("node")), F.col("vector") == F.col("_vector"))
     asked = cut_lineage(own.select(F.col("id").alias("query_id"), "node", "vector"))
     starts = asked.groupBy(F.col("node").alias("id")).agg(F.first("vector").alias("vector"))
-    seen = walk(build_graph(nodes), nodes, starts)
+    seen = walk(build_graph(nodes), nodes, starts, k)
     # A node's k + 1 least ids do for all queries that share it: one of them may be the query.
     held = seen.join(nodes.select(F.col("id").alias("_id"), "ids", "vector"), F.col("b") == F.col("_id"))
     held = held.join(starts.select(F.col("id").alias("_start"), F.col("vector").alias("_asked")), F.col("a") == F.col("_start"))

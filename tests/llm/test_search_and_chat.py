@@ -43,6 +43,19 @@ def test_graph_search_finds_nine_in_ten(spark, tmp_path):
     assert hits >= 0.9 * len(found)
 
 
+def test_graph_search_goes_on_until_results_settle(spark, monkeypatch):
+    # Few and small blocks stand for a table that is large beside them.
+    for name, value in {"ORDERS": 2, "ORDER_BLOCK": 8, "BEAM": 12}.items():
+        monkeypatch.setattr(graph_search, name, value)
+    unit = np.random.default_rng(4).normal(size=(4000, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "id long, vector array<double>")
+    found = graph_search.nearest(frame, frame.where("id % 40 = 0")).collect()
+    score = unit[::40] @ unit.T
+    fifth = np.sort(score, axis=1)[:, -6]
+    assert len(found) == 500 and sum(r["score"] >= fifth[r["query_id"] // 40] - 1e-9 for r in found) >= 0.9 * 500
+
+
 def test_quotes_link_messages_and_are_removed(spark):
     rows = [  # made-up messages
         (1, 1, "ann", "Shall we meet on Monday?\nThe small room is free."),
