@@ -175,7 +175,7 @@ def _settle(members: DataFrame, n_words: int, percent: int) -> DataFrame:
     return members.groupBy("cluster", "part").applyInArrow(compare, "cluster long, part long, a long, b long")
 
 
-def _with_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+def with_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Texts of the documents in ``placed`` (doc and more).
 
     A table of which hashed ids occur, never more than FILTER_BITS / 64 rows, goes
@@ -197,7 +197,7 @@ def _components(docs: DataFrame, signed: DataFrame, n_words: int, percent: int)
     clusters = connected_components(neighbour_links(signed, percent / 100))
     sizes = clusters.groupBy(F.col("component").alias("cluster")).agg((F.count("*") > PART).alias("large"))
     placed = clusters.join(sizes, F.col("component") == F.col("cluster")).select("cluster", "large", F.col("node").alias("doc"))
-    members = cut_lineage(_with_texts(docs, cut_lineage(placed)))
+    members = cut_lineage(with_texts(docs, cut_lineage(placed)))
     small = members.where("NOT large").withColumn("part", F.lit(0).cast("long"))
     whole = _settle(small, n_words, percent).select(F.col("a").alias("node"), F.col("b").alias("component"))
     large = members.where("large").drop("large")
