@@ -14,6 +14,7 @@ table does.  Further columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -55,19 +56,26 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarr
 def _totals(vectors: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
     """For each vector length, the sum of ``terms`` (an array for some vectors and their weights) over all vectors."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, x in _by_length(batch):
-                term = terms(x, part["weight"].to_numpy()).ravel()
-                total[x.shape[1]] = total.get(x.shape[1], 0) + term
+        for dims, part in parts:
+            total[dims] = total.get(dims, 0) + part
         for dims, values in total.items():
-            yield pa.record_batch([np.full(len(values), dims), np.arange(len(values)), values], names=["dims", "at", "value"])
+            yield pa.record_batch([pa.array([dims]), pa.array([values])], names=["dims", "total"])
 
-    summed = vectors.mapInArrow(read, "dims long, at long, value double").groupBy("dims", "at").agg(F.sum("value").alias("value"))
-    table = summed.orderBy("dims", "at").toArrow()
-    sizes, values = table["dims"].to_numpy(), table["value"].to_numpy()
-    return {int(dims): values[sizes == dims] for dims in np.unique(sizes)}
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in _by_length(batch))
+        yield from add((x.shape[1], terms(x, part["weight"].to_numpy()).ravel()) for part, x in parts)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        yield from add((dims.as_py(), total.values.to_numpy()) for dims, total in rows)
+
+    # Each task gives one row for a vector length; these are added up in two steps.
+    columns, tasks = "dims long, total array<double>", vectors.rdd.getNumPartitions()
+    summed = vectors.mapInArrow(read, columns).repartition(math.isqrt(tasks) + 1).mapInArrow(merge, columns)
+    table = summed.repartition(1).mapInArrow(merge, columns).toArrow()
+    return {dims.as_py(): total.values.to_numpy() for dims, total in zip(table["dims"], table["total"], strict=True)}
 
 
 def fit(vectors: DataFrame, k: int) -> dict[int, Fit]:
