@@ -10,8 +10,7 @@ of at least the threshold.  Every link counts, none is left to chance:
 3. What stays is put into groups of similar documents: neighbours in MinHash order.
    Each group is compared within.  A few orders join most copies.
 4. The matrix holds which shingles occur in which group.  A set asks with its rarest
-   shingles, as many as a partner may lack plus one, since a partner holds one of
-   them, and finds the groups that may hold a partner.
+   shingles, one of which a partner must hold, and finds the groups that may hold one.
 5. At a group, the set's overlap with the union of the group's shingles bounds its
    similarity to every member.  Only a group whose bound reaches the threshold is
    opened and compared member by member.
@@ -127,27 +126,33 @@ def _grouped(members: DataFrame, order: list, percent: int) -> DataFrame:
 def _meetings(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a document and another group that may hold a document similar to it.
 
-    ``members`` has doc, group, known (component), weight (its size) and shingles.
+    ``members`` has doc, group, known (component), weight (its size) and shingles.  With
+    shingles in order from rare to common, the place of the first one that two sets share
+    bounds how many they share.  ``reach`` is the size up to which another set can be
+    similar by that bound.
     """
-    own = ["doc", "group", "known", "weight"]
-    rows = members.select(*own, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    # Shingles of one document come first in the order from rare to common and meet nothing.
+    rows = members.select("doc", F.explode("shingles").alias("shingle"))
+    # Shingles of one document come first in the order and meet nothing.
     held = rows.groupBy(F.col("shingle").alias("_shingle")).agg(F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(held, F.col("shingle") == F.col("_shingle")).groupBy(*own, "size").agg(
+    shared = rows.join(held, F.col("shingle") == F.col("_shingle")).groupBy(F.col("doc").alias("_doc")).agg(
         F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared")
     )
-    asking = F.expr(f"(size * {100 - percent}) div 100 + 1 - (size - size(shared))")
-    asked = shared.where(asking > 0).select(*own, "size", F.explode(F.slice("shared", 1, asking.cast("int"))).alias("rare"))
-    asked = cut_lineage(asked.select(*own, "size", F.col("rare.shingle").alias("shingle")))
+    own = ["doc", "group", "known", "weight"]
+    sized = members.select(*own, F.size("shingles").alias("size"))
+    asked = shared.select("_doc", F.size("shared").alias("n"), F.posexplode("shared").alias("place", "rare"))
+    asked = sized.join(asked, F.col("doc") == F.col("_doc")).select(
+        *own, "size", F.expr(f"{100 + percent} * (n - place) div {percent} - size").alias("reach"), F.col("rare.shingle").alias("shingle")
+    )
+    asked = cut_lineage(asked.where(F.col("reach") * 100 >= F.col("size") * percent))
     matrix = asked.groupBy(F.col("shingle").alias("_shingle"), F.col("group").alias("at")).agg(
         F.min("size").alias("least"),
-        F.max("size").alias("most"),
+        F.max("reach").alias("farthest"),
         F.max("weight").alias("heaviest"),
         F.min("known").alias("_known"),
         F.max("known").alias("_other"),
     )
-    fits = f"""group <> at AND weight <= heaviest AND (known <> _known OR known <> _other)
-        AND most * 100 >= size * {percent} AND size * 100 >= least * {percent}"""
+    fits = """group <> at AND weight <= heaviest AND (known <> _known OR known <> _other)
+        AND size <= farthest AND least <= reach"""
     return asked.join(matrix, F.col("shingle") == F.col("_shingle")).where(fits).select("doc", "at").distinct()
 
 
