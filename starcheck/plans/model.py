@@ -15,8 +15,9 @@ from starcheck.session import shared_dir
 RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 AS_OF = dt.date(2025, 1, 1)
 AUDIT_DATE = dt.date(2026, 1, 1)
-CUT1 = dt.date(2024, 1, 1)
-CUT2 = dt.date(2024, 7, 1)
+CUT1 = dt.date(2023, 12, 31)
+CUT2 = dt.date(2024, 6, 30)
+LOAD_CUTS = (CUT1, CUT2, dt.date(2024, 12, 31))
 SNAPSHOT_DATE = dt.date(2022, 12, 31)
 SNAPSHOT_LOAD_DATE = dt.date(2025, 1, 6)
 FROM_MONTH = dt.date(2023, 1, 1)

@@ -38,7 +38,7 @@ def nightly_run(
         "profile": lambda: profiling.staging_profile(spark, source_dir),
         "quality": lambda: quality.quality_run(spark, source_dir, run_ts, log_path=f"{root}/quality_log"),
         "warehouse": lambda: warehouse.warehouse_build(spark, source_dir, as_of, work_dir=work),
-        "acceptance": lambda: warehouse.warehouse_acceptance(spark, source_dir, as_of, audit_date),
+        "acceptance": lambda: warehouse.warehouse_acceptance(spark, source_dir, as_of, audit_date, work),
         "reports": lambda: warehouse.report_refresh(spark, source_dir, as_of, work_dir=work),
     }
     rows = []

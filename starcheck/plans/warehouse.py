@@ -11,6 +11,7 @@ finished and ends with the same tables.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,7 @@ def _feeds(spark, source_dir, feed_until=None):
 
 # Bumped whenever the layout of written tables changes, so a build written
 # under an older layout is never taken for a finished one.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, *params) -> str:
@@ -188,7 +189,7 @@ def warehouse_build(spark: SparkSession, source_dir: str, as_of=AS_OF, run_ts=No
 
 
 # -- single tables ------------------------------------------------------------
-def _publish_one(spark, name: str, df: DataFrame, spec: TableSpec | None, work_dir=None, partition_by=()) -> DataFrame:
+def publish_table(spark, name: str, df: DataFrame, spec: TableSpec | None, work_dir=None, partition_by=()) -> DataFrame:
     wh = Warehouse(spark, f"{work_root(spark, work_dir)}/tables")
     run_id = new_run_id()
     path, n = wh.write(df, name, run_id, spec=spec, partition_by=partition_by)
@@ -200,25 +201,25 @@ def _publish_one(spark, name: str, df: DataFrame, spec: TableSpec | None, work_d
 def dim_country(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Country dimension: one row per normalised ISO code."""
     df = star.dim_country(read_raw(spark, source_dir, "country_ref"))
-    return _publish_one(spark, "dim_country", df, SPEC_BY_NAME["dim_country"], work_dir)
+    return publish_table(spark, "dim_country", df, SPEC_BY_NAME["dim_country"], work_dir)
 
 
 def dim_product_scd2(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Type-2 product dimension, written partitioned by Effective_From and sorted by Product_ID."""
     df = product_dimension(read_raw(spark, source_dir, "product_feed"))
-    return _publish_one(spark, "dim_product", df, SPEC_BY_NAME["dim_product"], work_dir)
+    return publish_table(spark, "dim_product", df, SPEC_BY_NAME["dim_product"], work_dir)
 
 
 def dim_customer_scd2(spark: SparkSession, source_dir: str, as_of=AS_OF, work_dir: str | None = None) -> DataFrame:
     """Type-2 customer dimension with the under-30 flag as of ``as_of``."""
     df = customer_dimension(read_raw(spark, source_dir, "customer_feed"), as_of)
-    return _publish_one(spark, "dim_customer", df, SPEC_BY_NAME["dim_customer"], work_dir)
+    return publish_table(spark, "dim_customer", df, SPEC_BY_NAME["dim_customer"], work_dir)
 
 
 def dim_ship_status_scd2(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Shipping-status history per order."""
     df = ship_status_dimension(read_raw(spark, source_dir, "stg_shipping"))
-    return _publish_one(spark, "dim_ship_status", df, SPEC_BY_NAME["dim_ship_status"], work_dir)
+    return publish_table(spark, "dim_ship_status", df, SPEC_BY_NAME["dim_ship_status"], work_dir)
 
 
 def customer_under30_flag(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
@@ -324,7 +325,9 @@ REQUIRED_FIELDS = (
 )
 
 
-def warehouse_acceptance(spark: SparkSession, source_dir: str, as_of=AS_OF, audit_date=AUDIT_DATE) -> DataFrame:
+def warehouse_acceptance(
+    spark: SparkSession, source_dir: str, as_of=AS_OF, audit_date=AUDIT_DATE, work_dir: str | None = None
+) -> DataFrame:
     """The six acceptance checks, with their values and whether each passed.
 
     When an extract lacks a required field, no check passes.
@@ -347,7 +350,7 @@ def warehouse_acceptance(spark: SparkSession, source_dir: str, as_of=AS_OF, audi
         # No star can be built from such extracts, so the other checks have no value and don't pass.
         rows = [(n, found.count() if n == names[0] else None, False) for n in names]
         return spark.createDataFrame(rows, "check_name string, value bigint, passed boolean")
-    s = built_star(spark, source_dir, as_of)
+    s = built_star(spark, source_dir, as_of, work_dir)
     parts = [
         found.agg(
             F.count(F.lit(1)).alias("required_columns_found"),
@@ -402,7 +405,7 @@ REPORTS = (
 
 def _report(spark, source_dir, name, as_of, work_dir=None) -> DataFrame:
     df = _report_frames(built_star(spark, source_dir, as_of, work_dir))[name]
-    return _publish_one(spark, name, df, None, work_dir)
+    return publish_table(spark, name, df, None, work_dir)
 
 
 def report_pending_by_country(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
@@ -598,30 +601,30 @@ def star_ctes(as_of=AS_OF, feed_until=None, p: str = "") -> str:
 _STAR = star_ctes()
 
 
-def _on_star(select: str) -> str:
+def on_star(select: str) -> str:
     return f"WITH {_STAR}\n{select}"
 
 
-DIM_COUNTRY_SQL = _on_star("SELECT * FROM dim_country")
-DIM_PRODUCT_SQL = _on_star("SELECT * FROM dim_product")
-DIM_CUSTOMER_SQL = _on_star("SELECT * FROM dim_customer")
-DIM_SHIP_STATUS_SQL = _on_star("SELECT * FROM dim_ship_status")
-FACT_SALES_SQL = _on_star("SELECT * FROM fact_sales")
-FACT_SALES_REJECTS_SQL = _on_star("SELECT * FROM fact_sales_rejects")
-BRIDGE_SQL = _on_star("SELECT * FROM bridge_order_product")
-BRIDGE_REJECTS_SQL = _on_star("SELECT * FROM bridge_rejects")
-STAR_COUNTS_SQL = _on_star(
+DIM_COUNTRY_SQL = on_star("SELECT * FROM dim_country")
+DIM_PRODUCT_SQL = on_star("SELECT * FROM dim_product")
+DIM_CUSTOMER_SQL = on_star("SELECT * FROM dim_customer")
+DIM_SHIP_STATUS_SQL = on_star("SELECT * FROM dim_ship_status")
+FACT_SALES_SQL = on_star("SELECT * FROM fact_sales")
+FACT_SALES_REJECTS_SQL = on_star("SELECT * FROM fact_sales_rejects")
+BRIDGE_SQL = on_star("SELECT * FROM bridge_order_product")
+BRIDGE_REJECTS_SQL = on_star("SELECT * FROM bridge_rejects")
+STAR_COUNTS_SQL = on_star(
     " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in STAR_TABLES)
 )
 UNDER30_FLAG_SQL = f"""
 SELECT DISTINCT Customer_ID, DOB, (year({_d(AS_OF)}) - year(DOB)) < 30 AS Under30_Flag
 FROM customer_feed WHERE Customer_ID IS NOT NULL
 """
-SNAPSHOT_SQL = _on_star(
+SNAPSHOT_SQL = on_star(
     f"SELECT * FROM dim_customer WHERE Effective_From <= {_d(SNAPSHOT_DATE)} "
     f"AND (Effective_To IS NULL OR {_d(SNAPSHOT_DATE)} < Effective_To)"
 )
-SALES_BY_PRODUCT_SQL = _on_star("""
+SALES_BY_PRODUCT_SQL = on_star("""
 SELECT b.Order_ID, f.Order_Date, dc.Customer_ID, f.Country_ISO, co.Country_Name, dp.Product_ID, dp.Product_Name,
        s.Status, b.Quantity
 FROM bridge_order_product b JOIN fact_sales f ON b.Order_ID = f.Order_ID
@@ -629,22 +632,22 @@ LEFT JOIN dim_customer dc ON f.Customer_SK = dc.Customer_SK
 LEFT JOIN dim_country co ON f.Country_ISO = co.Country_ISO
 LEFT JOIN dim_product dp ON b.Product_SK = dp.Product_SK
 LEFT JOIN dim_ship_status s ON f.ShipStatus_SK = s.ShipStatus_SK""")
-ORPHAN_SHIPMENTS_SQL = _on_star(
+ORPHAN_SHIPMENTS_SQL = on_star(
     "SELECT CAST(count(*) AS BIGINT) AS orphan_shipments FROM dim_ship_status s "
     "WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.Order_ID = s.Order_ID)"
 )
-ORPHAN_ORDERS_SQL = _on_star(
+ORPHAN_ORDERS_SQL = on_star(
     "SELECT CAST(count(*) AS BIGINT) AS orphan_orders_customers FROM fact_sales f "
     "WHERE NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.Customer_SK = f.Customer_SK)"
 )
-ORPHAN_BRIDGE_SQL = _on_star(
+ORPHAN_BRIDGE_SQL = on_star(
     "SELECT CAST(count(*) AS BIGINT) AS orphan_bridge_products FROM bridge_order_product b "
     "WHERE NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.Product_SK = b.Product_SK)"
 )
-HISTORY_VERSIONS_SQL = _on_star(
+HISTORY_VERSIONS_SQL = on_star(
     "SELECT Customer_ID, CAST(count(*) AS BIGINT) AS version_count FROM dim_customer GROUP BY Customer_ID HAVING count(*) > 1"
 )
-STALE_FLAGS_SQL = _on_star(f"""
+STALE_FLAGS_SQL = on_star(f"""
 SELECT Customer_SK, DOB, Under30_Flag, (year({_d(AUDIT_DATE)}) - year(DOB)) < 30 AS expected_flag FROM dim_customer
 WHERE Under30_Flag IS NOT NULL AND DOB IS NOT NULL AND Under30_Flag <> ((year({_d(AUDIT_DATE)}) - year(DOB)) < 30)""")
 
@@ -657,11 +660,11 @@ def _repeats_sql(table: str, name: str, cols) -> str:
     )
 
 
-PRIMARY_KEYS_SQL = _on_star(" UNION ALL ".join(_repeats_sql(s.name, s.pk_name, s.primary_key) for s in STAR_SPECS))
-UNIQUE_KEYS_SQL = _on_star(
+PRIMARY_KEYS_SQL = on_star(" UNION ALL ".join(_repeats_sql(s.name, s.pk_name, s.primary_key) for s in STAR_SPECS))
+UNIQUE_KEYS_SQL = on_star(
     " UNION ALL ".join(_repeats_sql(s.name, n, cols) for s in STAR_SPECS for n, cols in s.unique)
 )
-FOREIGN_KEYS_SQL = _on_star(
+FOREIGN_KEYS_SQL = on_star(
     " UNION ALL ".join(
         f"SELECT '{s.name}' AS table_name, '{n}' AS constraint_name, CAST(count(*) AS BIGINT) AS violations "
         f"FROM {s.name} c WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
@@ -669,7 +672,7 @@ FOREIGN_KEYS_SQL = _on_star(
         for n, col, parent, pcol in s.foreign_keys
     )
 )
-NOT_NULL_SQL = _on_star(
+NOT_NULL_SQL = on_star(
     " UNION ALL ".join(
         f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count "
         f"FROM {s.name}"
@@ -694,13 +697,13 @@ SELECT '{dim}', CAST({key} AS BIGINT), 'current_count', CAST(count(*) FILTER (WH
 FROM {dim} GROUP BY {key} HAVING count(*) FILTER (WHERE Is_Current) <> 1"""
 
 
-INTERVALS_SQL = _on_star(
+INTERVALS_SQL = on_star(
     " UNION ALL ".join(
         _interval_sql(n, k)
         for n, k in (("dim_product", "Product_ID"), ("dim_customer", "Customer_ID"), ("dim_ship_status", "Order_ID"))
     )
 )
-PENDING_BY_COUNTRY_SQL = _on_star("""
+PENDING_BY_COUNTRY_SQL = on_star("""
 SELECT f.Country_ISO, co.Country_Name, sum(f.Amount) AS total_amount
 FROM fact_sales f JOIN dim_ship_status s ON f.ShipStatus_SK = s.ShipStatus_SK AND s.Status = 'Pending'
 LEFT JOIN dim_country co ON f.Country_ISO = co.Country_ISO
@@ -708,7 +711,7 @@ GROUP BY f.Country_ISO, co.Country_Name""")
 _LINES = """lines AS (SELECT b.Order_ID, p.Product_ID, b.Quantity FROM bridge_order_product b
     JOIN dim_product p ON b.Product_SK = p.Product_SK),
 names AS (SELECT Product_ID, Product_Name FROM dim_product WHERE Is_Current)"""
-CUSTOMER_TOTALS_SQL = _on_star(f""", {_LINES},
+CUSTOMER_TOTALS_SQL = on_star(f""", {_LINES},
 fc AS (SELECT f.Order_ID, c.Customer_ID, f.Amount FROM fact_sales f JOIN dim_customer c ON f.Customer_SK = c.Customer_SK),
 per_order AS (SELECT Customer_ID, CAST(count(*) AS BIGINT) AS transactions, sum(Amount) AS total_amount FROM fc GROUP BY 1),
 per_product AS (SELECT fc.Customer_ID, l.Product_ID, n.Product_Name, CAST(sum(l.Quantity) AS BIGINT) AS quantity
@@ -719,7 +722,7 @@ per_customer AS (SELECT Customer_ID, CAST(coalesce(sum(quantity), 0) AS BIGINT)
 SELECT o.Customer_ID, o.transactions, coalesce(p.total_quantity, 0) AS total_quantity, o.total_amount,
        coalesce(p.products, []) AS products
 FROM per_order o LEFT JOIN per_customer p ON o.Customer_ID = p.Customer_ID""".replace("SELECT *", "SELECT *", 1))
-TOP_BY_COUNTRY_SQL = _on_star(f""", {_LINES},
+TOP_BY_COUNTRY_SQL = on_star(f""", {_LINES},
 per AS (SELECT f.Country_ISO, l.Product_ID, CAST(sum(l.Quantity) AS BIGINT) AS total_quantity
     FROM lines l JOIN fact_sales f ON l.Order_ID = f.Order_ID GROUP BY 1, 2),
 ranked AS (SELECT *, rank() OVER (PARTITION BY Country_ISO ORDER BY total_quantity DESC) AS r FROM per
@@ -727,7 +730,7 @@ ranked AS (SELECT *, rank() OVER (PARTITION BY Country_ISO ORDER BY total_quanti
 SELECT r.Country_ISO, co.Country_Name, r.Product_ID, n.Product_Name, r.total_quantity
 FROM ranked r LEFT JOIN dim_country co ON r.Country_ISO = co.Country_ISO LEFT JOIN names n ON r.Product_ID = n.Product_ID
 WHERE r.r = 1""")
-TOP_BY_AGE_SQL = _on_star(f""", {_LINES},
+TOP_BY_AGE_SQL = on_star(f""", {_LINES},
 bands AS (SELECT f.Order_ID, CASE WHEN c.Under30_Flag THEN 'under_30' WHEN NOT c.Under30_Flag THEN '30_and_over'
     ELSE 'unknown' END AS age_band FROM fact_sales f LEFT JOIN dim_customer c ON f.Customer_SK = c.Customer_SK),
 per AS (SELECT b.age_band, l.Product_ID, CAST(sum(l.Quantity) AS BIGINT) AS total_quantity
@@ -736,7 +739,7 @@ ranked AS (SELECT *, rank() OVER (PARTITION BY age_band ORDER BY total_quantity
     WHERE total_quantity IS NOT NULL)
 SELECT r.age_band, r.Product_ID, n.Product_Name, r.total_quantity
 FROM ranked r LEFT JOIN names n ON r.Product_ID = n.Product_ID WHERE r.r = 1""")
-MIN_COUNTRY_SQL = _on_star(""",
+MIN_COUNTRY_SQL = on_star(""",
 per AS (SELECT Country_ISO, CAST(count(*) AS BIGINT) AS transactions, sum(Amount) AS total_amount
     FROM fact_sales WHERE Country_ISO IS NOT NULL GROUP BY 1),
 tagged AS (
@@ -745,16 +748,16 @@ tagged AS (
     SELECT 'lowest_sales', * FROM per WHERE total_amount = (SELECT min(total_amount) FROM per))
 SELECT t.criterion, t.Country_ISO, co.Country_Name, t.transactions, t.total_amount
 FROM tagged t LEFT JOIN dim_country co ON t.Country_ISO = co.Country_ISO""")
-SALES_BY_MONTH_SQL = _on_star(f"""
+SALES_BY_MONTH_SQL = on_star(f"""
 SELECT CAST(date_trunc('month', Order_Date) AS DATE) AS order_month, Country_ISO, CAST(count(*) AS BIGINT) AS orders,
        sum(Amount) AS total_amount
 FROM fact_sales
 WHERE CAST(date_trunc('month', Order_Date) AS DATE) BETWEEN {_d(FROM_MONTH)} AND {_d(TO_MONTH)}
 GROUP BY 1, 2""")
-MISSING_SHIPMENT_SQL = _on_star(
+MISSING_SHIPMENT_SQL = on_star(
     "SELECT Order_ID, Order_Date, Customer_SK, Country_ISO, Amount FROM fact_sales WHERE ShipStatus_SK IS NULL"
 )
-RECONCILIATION_SQL = _on_star("""
+RECONCILIATION_SQL = on_star("""
 SELECT 'order_rows' AS measure, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM stg_order)) AS DECIMAL(38,9)) AS source,
   CAST((SELECT count(*) FROM fact_sales) AS DECIMAL(38,9)) AS loaded,
   CAST((SELECT count(*) FROM fact_sales_rejects) AS DECIMAL(38,9)) AS rejected
@@ -866,9 +869,9 @@ def fact_rekey_after_late_changes(spark: SparkSession, source_dir: str, cut1=CUT
     )
 
 
-def warehouse_apply_batch(
-    spark: SparkSession, source_dir: str, cut1=CUT1, cut2=CUT2, as_of=AS_OF, run_ts=None, work_dir: str | None = None
-) -> DataFrame:
+def apply_star_batch(
+    spark: SparkSession, source_dir: str, cut1, cut2, as_of, work_dir: str | None = None
+) -> tuple[Warehouse, dict[str, tuple[str, int]]]:
     """Build the star from feed rows loaded up to ``cut1``, then apply the rows loaded up to ``cut2``.
 
     Only keys the batch touches are rebuilt.  Orders of touched customers and
@@ -882,7 +885,7 @@ def warehouse_apply_batch(
     run_id = input_fingerprint(spark, source_dir, "apply", as_of, cut1, cut2)
     done = wh.published(run_id)
     if all(n in done for n in STAR_TABLES):
-        return _counts_frame(spark, done, STAR_TABLES)
+        return wh, done
 
     t = read_all(spark, source_dir)
     cbatch = t["customer_feed"].where((F.col("Load_Date") > F.lit(cut1)) & (F.col("Load_Date") <= F.lit(cut2)))
@@ -944,9 +947,37 @@ def warehouse_apply_batch(
     _retain_feed(spark, root, "customer_feed", cbatch)
     _retain_feed(spark, root, "product_feed", pbatch)
     wh.publish(run_id, written)
+    return wh, written
+
+
+def warehouse_apply_batch(
+    spark: SparkSession, source_dir: str, cut1=CUT1, cut2=CUT2, as_of=AS_OF, run_ts=None, work_dir: str | None = None
+) -> DataFrame:
+    """Rows of each star table after the feed rows loaded after ``cut1`` up to ``cut2`` were applied."""
+    _, written = apply_star_batch(spark, source_dir, cut1, cut2, as_of, work_dir)
     return _counts_frame(spark, written, STAR_TABLES)
 
 
+# Every column of the eight star tables, for listings that hold rows of all of them.
+ROW_COLUMNS = """Country_ISO Country_Name Product_SK Product_ID Product_Name Cost Customer_SK Customer_ID First_Name Last_Name DOB
+    Under30_Flag ShipStatus_SK Status Effective_From Effective_To Is_Current Order_ID Order_Date Item Amount Quantity reason""".split()
+
+
+def warehouse_apply_batch_rows(
+    spark: SparkSession, source_dir: str, cut1=CUT1, cut2=CUT2, as_of=AS_OF, work_dir: str | None = None
+) -> DataFrame:
+    """Every row of every star table after the batch, read back from the written tables."""
+    wh, written = apply_star_batch(spark, source_dir, cut1, cut2, as_of, work_dir)
+    rows = [wh.read_path(written[n][0], spec_of(n)).withColumn("table_name", F.lit(n)) for n in STAR_TABLES]
+    union = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return union.select("table_name", *ROW_COLUMNS)
+
+
+BATCH_ROWS_SQL = f"""WITH {star_ctes(AS_OF, CUT2)}
+SELECT table_name, {", ".join(ROW_COLUMNS)}
+FROM ({" UNION ALL BY NAME ".join(f"SELECT '{n}' AS table_name, * FROM {n}" for n in STAR_TABLES)})"""
+
+
 def replay_waves(feed: DataFrame, key: str) -> list[tuple[object, object, list]]:
     """Group the load days of a feed into waves of consecutive days that touch disjoint keys.
 
@@ -1018,7 +1049,7 @@ def scd2_replay_batches(
     last = None
     for first, last, _members in replay_waves(feed, key):
         path = f"{deltas}/wave={last}"
-        if wh._exists(f"{path}/_SUCCESS"):
+        if wh.exists(f"{path}/_SUCCESS"):
             continue
         batch = feed.where((F.col("Load_Date") >= F.lit(first)) & (F.col("Load_Date") <= F.lit(last)))
         touched = batch.where(F.col(key).isNotNull()).select(key).distinct()
@@ -1142,49 +1173,6 @@ def customer_feed_with_intake(spark: SparkSession, source_dir: str, feed_path: s
     """The customer feed: the source feed plus the rows appended by snapshot intakes."""
     feed = read_raw(spark, source_dir, "customer_feed")
     feed_path = feed_path or _intake_path(spark, source_dir, work_dir)
-    if not Warehouse(spark, feed_path)._exists(feed_path):
+    if not Warehouse(spark, feed_path).exists(feed_path):
         return feed
     return feed.unionByName(spark.read.schema(feed.schema).parquet(feed_path).select(*feed.columns))
-
-
-# -- catalog ----------------------------------------------------------------------
-NAMESPACES = {
-    "sales_dim": ("Dimensions of the sales star", ("dim_country", "dim_product", "dim_customer", "dim_ship_status")),
-    "sales_fact": ("Facts of the sales star", ("fact_sales", "bridge_order_product")),
-}
-
-
-def create_tables(spark: SparkSession, root: str, specs=STAR_SPECS) -> DataFrame:
-    """Create the two namespaces and the six typed, described star tables; existing ones are left alone.
-
-    Tables are Parquet tables at ``root``.  Keys cannot be declared on file
-    tables, so they stay in the table specs and are checked by the audit jobs.
-    Returns the column listing of the tables, read back from the catalog.
-    """
-    by_name = {s.name: s for s in specs}
-    rows = []
-    for db, (comment, tables) in NAMESPACES.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} COMMENT '{comment}' LOCATION '{root}/{db}'")
-        for name in tables:
-            spec = by_name[name]
-            cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in spec.struct().fields]
-            part_cols = [f"`{n}` date" for n, expr in spec.partition_columns() if expr is not None]
-            partitions = [n for n, _ in spec.partition_columns()]
-            ddl = (
-                f"CREATE TABLE IF NOT EXISTS {db}.{name} ({', '.join(cols + part_cols)}) USING parquet "
-                + (f"PARTITIONED BY ({', '.join(partitions)}) " if partitions and name != "fact_sales" else "")
-                + f"LOCATION '{root}/{db}/{name}' COMMENT '{spec.comment}'"
-            )
-            if name == "fact_sales":
-                ddl = ddl.replace(") USING parquet", ", `order_month` date) USING parquet PARTITIONED BY (order_month)")
-            spark.sql(ddl)
-            for c in spark.catalog.listColumns(f"{db}.{name}"):
-                rows.append((db, name, c.name, c.dataType, bool(c.isPartition)))
-    return spark.createDataFrame(
-        rows, "database STRING, table_name STRING, column_name STRING, data_type STRING, is_partition BOOLEAN"
-    )
-
-
-def warehouse_create(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Create the star's namespaces and tables under the work folder and list their columns."""
-    return create_tables(spark, f"{work_root(spark, work_dir)}/catalog")

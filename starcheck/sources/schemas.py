@@ -102,7 +102,7 @@ DIM_COUNTRY = TableSpec(
     pk_name="pk_dim_country",
     not_null=("Country_ISO",),
     sort_by=("Country_ISO",),
-    comment="Country reference, one row per normalised ISO code",
+    comment="ISO-3166 country reference list",
 )
 DIM_PRODUCT = TableSpec(
     name="dim_product",
@@ -116,7 +116,7 @@ DIM_PRODUCT = TableSpec(
     unique=(("uq_product_nat", ("Product_ID", "Effective_From")),),
     partition_by=("Effective_From",),
     sort_by=("Product_ID",),
-    comment="Type-2 product history of name and cost",
+    comment="Slowly-changing product dimension (T2)",
     partition_grain="month",
 )
 DIM_CUSTOMER = TableSpec(
@@ -131,7 +131,7 @@ DIM_CUSTOMER = TableSpec(
     unique=(("uq_customer_nat", ("Customer_ID", "Effective_From")),),
     partition_by=("Effective_From",),
     sort_by=("Customer_ID",),
-    comment="Type-2 customer history of names and birth date",
+    comment="Slowly-changing customer dimension (T2)",
     partition_grain="month",
 )
 DIM_SHIP_STATUS = TableSpec(
@@ -146,7 +146,7 @@ DIM_SHIP_STATUS = TableSpec(
     unique=(("uq_ship_nat", ("Order_ID", "Effective_From")),),
     partition_by=("Effective_From",),
     sort_by=("Order_ID",),
-    comment="Type-2 shipping status history per order",
+    comment="Shipping status history (T2)",
     partition_grain="month",
 )
 FACT_SALES = TableSpec(
@@ -165,7 +165,7 @@ FACT_SALES = TableSpec(
     ),
     partition_by=("order_month",),
     sort_by=("Customer_SK", "Country_ISO", "ShipStatus_SK"),
-    comment="Sales fact, one row per order",
+    comment="Sales fact – one row per order",
 )
 BRIDGE_ORDER_PRODUCT = TableSpec(
     name="bridge_order_product",
@@ -178,7 +178,7 @@ BRIDGE_ORDER_PRODUCT = TableSpec(
         ("fk_bridge_product", "Product_SK", "dim_product", "Product_SK"),
     ),
     sort_by=("Order_ID", "Product_SK"),
-    comment="Quantity per order and product version",
+    comment="Bridge table to explode order-level facts by product",
 )
 
 STAR_SPECS: tuple[TableSpec, ...] = (

@@ -1,6 +1,6 @@
 """Write tables so that readers only ever see complete ones.
 
-Each table is written to its own version folder, ``{root}/{table}/{run_id}``.
+Each table is written to its own version folder, ``{root}/{table}/build={run_id}``.
 A write that stops part way leaves only an unpublished folder behind.  Once
 every table of a step is written, one row per table is appended to the
 manifest, ``{root}/_manifest``, in a single file; readers resolve a table
@@ -63,7 +63,7 @@ class Warehouse:
 
     # -- paths -------------------------------------------------------------
     def version_path(self, table: str, run_id: str) -> str:
-        return f"{self.root}/{table}/{run_id}"
+        return f"{self.root}/{table}/build={run_id}"
 
     @property
     def manifest_path(self) -> str:
@@ -74,13 +74,13 @@ class Warehouse:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         fs, jpath = self._fs(path)
         return fs.exists(jpath)
 
     # -- manifest ----------------------------------------------------------
     def manifest(self) -> DataFrame:
-        if not self._exists(self.manifest_path):
+        if not self.exists(self.manifest_path):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
@@ -127,7 +127,7 @@ class Warehouse:
                 if expr is not None:
                     out = out.withColumn(name, expr)
             partition_by = tuple(name for name, _ in derived)
-        if not self._exists(f"{path}/_SUCCESS"):
+        if not self.exists(f"{path}/_SUCCESS"):
             writer = lay_out(out, spec, partition_by, sort_by).write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)

@@ -132,7 +132,7 @@ def _history_stream(spark, source_dir, table, key, build, spec_name, name, sourc
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*schema.fieldNames())
         rows = batch
-        if probe._exists(retained_path):
+        if probe.exists(retained_path):
             # The touched buckets: at most RETAINED_BUCKETS values reach the driver.
             touched = [r._bucket for r in batch.select(bucket.alias("_bucket")).distinct().collect()]
             retained = (
@@ -155,7 +155,7 @@ def _history_stream(spark, source_dir, table, key, build, spec_name, name, sourc
 def current_history(spark: SparkSession, deltas_path: str, key: str, spec) -> DataFrame:
     """The dimension a history stream maintains: per key, the versions of its latest delta."""
     columns = spec.column_names()
-    if not Warehouse(spark, deltas_path)._exists(deltas_path):
+    if not Warehouse(spark, deltas_path).exists(deltas_path):
         return spark.createDataFrame([], spec.struct())
     held = spark.read.parquet(deltas_path)
     latest = held.groupBy(key).agg(F.max("batch_id").alias("batch_id"))

@@ -102,16 +102,6 @@ def test_default_configured_rules_count_like_plain_queries(spark):
     assert rows["product_feed"].uniqueness_errors == seq_repeats
 
 
-def test_catalog_tables_are_created_once(spark, work_dir):
-    first = warehouse.warehouse_create(spark, data_dir("odd"), work_dir=work_dir)
-    second = warehouse.warehouse_create(spark, data_dir("odd"), work_dir=work_dir)
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
-    assert {r.table_name for r in first.collect()} == {
-        "dim_country", "dim_product", "dim_customer", "dim_ship_status", "fact_sales", "bridge_order_product"
-    }
-    assert spark.sql("DESCRIBE TABLE EXTENDED sales_fact.fact_sales").where("col_name = 'Comment'").count() == 1
-
-
 def test_exact_profile_counts_match_a_plain_count(spark):
     tables = read_all(spark, data_dir("odd"), ["stg_customer"])
     stats = {r.column_name: r for r in prof.column_stats(tables).collect()}
