@@ -76,12 +76,15 @@ def _feeds(spark, source_dir, feed_until=None):
 LAYOUT_VERSION = "4"
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str, *params) -> str:
+STAR_SOURCES = ("stg_customer", "stg_order", "stg_order_line", "stg_shipping", "customer_feed", "product_feed", "country_ref")
+
+
+def input_fingerprint(spark: SparkSession, source_dir: str, *params, tables=STAR_SOURCES) -> str:
     """Identify a build by every input file (path, size, modification time), parameters and layout."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [LAYOUT_VERSION, *[repr(p) for p in params]]
-    for t in ("stg_customer", "stg_order", "stg_order_line", "stg_shipping", "customer_feed", "product_feed", "country_ref"):
+    for t in tables:
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, t))
         fs = path.getFileSystem(conf)
         files, found = fs.listFiles(path, True), []
@@ -97,11 +100,16 @@ def input_fingerprint(spark: SparkSession, source_dir: str, *params) -> str:
 def star_frames(spark: SparkSession, source_dir: str, as_of=AS_OF, feed_until=None) -> dict[str, DataFrame]:
     """All eight star tables as lazy DataFrames (nothing is written)."""
     t = read_all(spark, source_dir)
-    cfeed, pfeed = _feeds(spark, source_dir, feed_until)
+    t["customer_feed"], t["product_feed"] = _feeds(spark, source_dir, feed_until)
+    return star_of(t, as_of)
+
+
+def star_of(t: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+    """The eight star tables of the seven extracts in ``t``."""
     out = {
         "dim_country": star.dim_country(t["country_ref"]),
-        "dim_product": product_dimension(pfeed),
-        "dim_customer": customer_dimension(cfeed, as_of),
+        "dim_product": product_dimension(t["product_feed"]),
+        "dim_customer": customer_dimension(t["customer_feed"], as_of),
         "dim_ship_status": ship_status_dimension(t["stg_shipping"]),
     }
     resolved = star.resolve_orders(t["stg_order"], out["dim_customer"], t["stg_customer"], out["dim_ship_status"])

@@ -50,9 +50,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# Shipment extracts of many load days in one table; not part of a nightly delivery.
+SHIPPING_HISTORY = schema(*((f.name, f.dataType) for f in RAW_SCHEMAS["stg_shipping"].fields), ("Load_Date", DATE))
+
 
 def raw_schema(table: str) -> T.StructType:
-    return RAW_SCHEMAS[table]
+    return SHIPPING_HISTORY if table == "stg_shipping_history" else RAW_SCHEMAS[table]
 
 
 @dataclass(frozen=True)
