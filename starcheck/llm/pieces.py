@@ -135,8 +135,8 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
         "end",
         "id",
         F.expr("if(id IS NULL, part, NULL)").alias("spelled"),
-        F.expr("shiftleft(1L, start) | shiftleft(1L, end)").alias("ends"),
-        F.expr("shiftleft(1L, end) - shiftleft(2L, start)").alias("inside"),
+        F.expr(f"if(n <= {BITS}, shiftleft(1L, start) | shiftleft(1L, end), 0L)").alias("ends"),
+        F.expr(f"if(n <= {BITS}, shiftleft(1L, end) - shiftleft(2L, start), 0L)").alias("inside"),
     )
     edges = found.select("hash", "n", F.when(F.expr("end = start + 1"), edge).alias("single"), F.when(F.expr("end > start + 1"), edge).alias("edge"))
     lattice = edges.groupBy("hash", "n").agg(F.collect_list("single").alias("singles"), F.collect_list("edge").alias("edges"))

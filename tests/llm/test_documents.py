@@ -136,6 +136,17 @@ def test_mix_meets_targets_and_limits(docs, rows):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(r["size"] for r in taken))
 
 
+def test_long_rules_and_codes_are_encoded_as_the_tokenizer_does(spark):
+    import sentencepiece
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table, library = pieces.PieceTable(model), sentencepiece.SentencePieceProcessor(model_file=model)
+    rng = random.Random(9)  # made-up codes stand for base64 and minified text
+    texts = ["-" * 80, "=" * 150 + "\n" + "_" * 70, "".join(rng.choice("abcXYZ0189+/") for _ in range(170)), "x" * 62 + " " + "ab" * 40]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert by_id(pieces.encode(frame, table), "pieces") == {i: (library.encode(t),) for i, t in enumerate(texts)}
+
+
 def test_pieces_equal_the_tokenizer_and_decode_exactly(docs, rows):
     import sentencepiece
 
