@@ -10,7 +10,7 @@ from starcheck.operators.scd2 import customer_dimension, ship_status_dimension
 from starcheck.operators.star import customer_country
 from starcheck.plans.model import AS_OF, work_root
 from starcheck.session import new_run_id
-from starcheck.sources.schemas import RAW_SCHEMAS, SPEC_BY_NAME
+from starcheck.sources.schemas import RAW_SCHEMAS, SPEC_BY_NAME, raw_schema
 from starcheck.sources.sinks import Warehouse
 from starcheck.sources.staging import read_raw, table_path
 
@@ -28,15 +28,15 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's Parquet files under its declared schema; new files are picked up as they land."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_path(spark, path))
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process everything available, batch by batch, then stop; progress is kept in ``checkpoint``."""
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
+    query = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
     query.awaitTermination()

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("stg_customer", "stg_order", "stg_order_line", "stg_shipping", "customer_feed", "product_feed", "country_ref")
+TABLES = ("stg_customer", "stg_order", "stg_order_line", "stg_shipping", "stg_shipping_history", "customer_feed", "product_feed", "country_ref")
 
 
 def data_dir(scale: str) -> str:
