@@ -113,12 +113,11 @@ def country_reference(customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Customer country codes and names checked against the country dimension.
 
     Customers are first reduced to one row per raw (code, name) pair, so the
-    join with the dimension sees only the distinct values found.  The dimension
-    holds at most one row per two-letter code and is broadcast.
+    join with the dimension sees only the distinct values found.
     """
     pairs = customers.groupBy("Country_ISO", "Country").agg(F.count(F.lit(1)).alias("rows"))
     dim = countries.select(F.col("Country_ISO").alias("_code"), F.col("Country_Name").alias("_name"), F.lit(True).alias("_known"))
-    joined = pairs.join(F.broadcast(dim), country_code("Country_ISO") == F.col("_code"), "left")
+    joined = pairs.join(dim, country_code("Country_ISO") == F.col("_code"), "left")
     problem = (
         F.when(country_code("Country_ISO").isNull(), F.lit("missing_code"))
         .when(F.col("_known").isNull(), F.lit("unknown_code"))

@@ -3,8 +3,8 @@
 Amount belongs to an order, Quantity to an order line: reports aggregate the
 fact and the bridge apart and join the results, so an order's amount is
 never repeated once per product.  Products are grouped by id and named by
-their current version; countries are named from the country dimension, which
-holds at most one row per two-letter code and is broadcast.
+their current version.  Reports on products share one summary of what customers
+bought, so the largest join, of bridge and fact, is made once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from starcheck.operators.scd2 import snapshot
 
 
 def _names(dim_country: DataFrame) -> DataFrame:
-    return F.broadcast(dim_country.select("Country_ISO", "Country_Name"))
+    return dim_country.select("Country_ISO", "Country_Name")
 
 
 def _with_country_name(df: DataFrame, dim_country: DataFrame) -> DataFrame:
@@ -29,10 +29,18 @@ def _current_names(dim_product: DataFrame) -> DataFrame:
     return snapshot(dim_product).select("Product_ID", "Product_Name")
 
 
-def _line_quantities(bridge: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return bridge.join(dim_product.select("Product_SK", "Product_ID"), "Product_SK").select(
-        "Order_ID", "Product_ID", "Quantity"
+def age_band(flag) -> F.Column:
+    return F.when(flag, F.lit("under_30")).when(~flag, F.lit("30_and_over")).otherwise(F.lit("unknown"))
+
+
+def purchases(fact, bridge, dim_customer, dim_product) -> DataFrame:
+    """Quantity bought of each product, by customer, country and age band."""
+    buyers = dim_customer.select("Customer_SK", "Customer_ID", age_band(F.col("Under30_Flag")).alias("_band"))
+    orders = fact.join(buyers, "Customer_SK", "left").select(
+        "Order_ID", "Customer_ID", "Country_ISO", F.coalesce("_band", F.lit("unknown")).alias("age_band")
     )
+    lines = bridge.join(dim_product.select("Product_SK", "Product_ID"), "Product_SK").join(orders, "Order_ID")
+    return lines.groupBy("Customer_ID", "Country_ISO", "age_band", "Product_ID").agg(F.sum("Quantity").alias("Quantity"))
 
 
 def pending_by_country(fact, dim_ship_status, dim_country) -> DataFrame:
@@ -46,7 +54,7 @@ def pending_by_country(fact, dim_ship_status, dim_country) -> DataFrame:
     return _with_country_name(per_country, dim_country).select("Country_ISO", "Country_Name", "total_amount")
 
 
-def customer_totals(fact, bridge, dim_customer, dim_product) -> DataFrame:
+def customer_totals(fact, bought, dim_customer, dim_product) -> DataFrame:
     """Per customer: transactions, total quantity, total amount and products bought with quantities.
 
     The product list has one element per distinct product a customer bought,
@@ -58,9 +66,8 @@ def customer_totals(fact, bridge, dim_customer, dim_product) -> DataFrame:
     orders = f.groupBy("Customer_ID").agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"), F.sum("Amount").alias("total_amount")
     )
-    lines = _line_quantities(bridge, dim_product).join(f.select("Order_ID", "Customer_ID"), "Order_ID")
     per_product = (
-        lines.groupBy("Customer_ID", "Product_ID")
+        bought.groupBy("Customer_ID", "Product_ID")
         .agg(F.sum("Quantity").cast("bigint").alias("quantity"))
         .join(_current_names(dim_product), "Product_ID", "left")
     )
@@ -85,27 +92,18 @@ def _top(per_group: DataFrame, group: str) -> DataFrame:
     ).drop("_r")
 
 
-def top_product_by_country(fact, bridge, dim_product, dim_country) -> DataFrame:
+def top_product_by_country(bought, dim_product, dim_country) -> DataFrame:
     """The products with the greatest total quantity in each country, ties kept."""
-    lines = _line_quantities(bridge, dim_product).join(fact.select("Order_ID", "Country_ISO"), "Order_ID")
-    per = lines.groupBy("Country_ISO", "Product_ID").agg(F.sum("Quantity").cast("bigint").alias("total_quantity"))
+    per = bought.groupBy("Country_ISO", "Product_ID").agg(F.sum("Quantity").cast("bigint").alias("total_quantity"))
     top = _top(per, "Country_ISO").join(_current_names(dim_product), "Product_ID", "left")
     return _with_country_name(top, dim_country).select(
         "Country_ISO", "Country_Name", "Product_ID", "Product_Name", "total_quantity"
     )
 
 
-def age_band(flag) -> F.Column:
-    return F.when(flag, F.lit("under_30")).when(~flag, F.lit("30_and_over")).otherwise(F.lit("unknown"))
-
-
-def top_product_by_age(fact, bridge, dim_customer, dim_product) -> DataFrame:
+def top_product_by_age(bought, dim_product) -> DataFrame:
     """The products with the greatest total quantity for under 30, 30 and over, and unknown age, ties kept."""
-    bands = fact.join(dim_customer.select("Customer_SK", "Under30_Flag"), "Customer_SK", "left").select(
-        "Order_ID", age_band(F.col("Under30_Flag")).alias("age_band")
-    )
-    lines = _line_quantities(bridge, dim_product).join(bands, "Order_ID")
-    per = lines.groupBy("age_band", "Product_ID").agg(F.sum("Quantity").cast("bigint").alias("total_quantity"))
+    per = bought.groupBy("age_band", "Product_ID").agg(F.sum("Quantity").cast("bigint").alias("total_quantity"))
     return _top(per, "age_band").join(_current_names(dim_product), "Product_ID", "left").select(
         "age_band", "Product_ID", "Product_Name", "total_quantity"
     )

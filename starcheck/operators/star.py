@@ -160,12 +160,11 @@ def sales_by_product(bridge, fact, dim_customer, dim_country_df, dim_product, di
     Amount belongs to the whole order: repeating it on each product row would
     count it once per product.
     """
-    f = fact.select("Order_ID", "Order_Date", "Customer_SK", "Country_ISO", "ShipStatus_SK")
-    out = bridge.join(f, "Order_ID")
-    out = out.join(dim_customer.select("Customer_SK", "Customer_ID"), "Customer_SK", "left")
-    out = out.join(F.broadcast(dim_country_df), "Country_ISO", "left")
-    out = out.join(dim_product.select("Product_SK", "Product_ID", "Product_Name"), "Product_SK", "left")
-    out = out.join(dim_ship_status.select("ShipStatus_SK", "Status"), "ShipStatus_SK", "left")
+    # What belongs to an order is looked up before its products multiply the rows.
+    orders = fact.join(dim_customer.select("Customer_SK", "Customer_ID"), "Customer_SK", "left")
+    orders = orders.join(dim_ship_status.select("ShipStatus_SK", "Status"), "ShipStatus_SK", "left")
+    orders = orders.join(dim_country_df, "Country_ISO", "left")
+    out = bridge.join(orders, "Order_ID").join(dim_product.select("Product_SK", "Product_ID", "Product_Name"), "Product_SK", "left")
     return out.select(
         "Order_ID",
         "Order_Date",

@@ -386,18 +386,14 @@ def warehouse_acceptance(
 
 
 # -- reports --------------------------------------------------------------------
-def _report_frames(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _report_frames(s: dict[str, DataFrame], store=lambda bought: bought) -> dict[str, DataFrame]:
+    """The five reports; ``store`` may keep the purchases that three of them share."""
+    bought = store(reports.purchases(s["fact_sales"], s["bridge_order_product"], s["dim_customer"], s["dim_product"]))
     return {
         "report_pending_by_country": reports.pending_by_country(s["fact_sales"], s["dim_ship_status"], s["dim_country"]),
-        "report_customer_totals": reports.customer_totals(
-            s["fact_sales"], s["bridge_order_product"], s["dim_customer"], s["dim_product"]
-        ),
-        "report_top_product_by_country": reports.top_product_by_country(
-            s["fact_sales"], s["bridge_order_product"], s["dim_product"], s["dim_country"]
-        ),
-        "report_top_product_by_age": reports.top_product_by_age(
-            s["fact_sales"], s["bridge_order_product"], s["dim_customer"], s["dim_product"]
-        ),
+        "report_customer_totals": reports.customer_totals(s["fact_sales"], bought, s["dim_customer"], s["dim_product"]),
+        "report_top_product_by_country": reports.top_product_by_country(bought, s["dim_product"], s["dim_country"]),
+        "report_top_product_by_age": reports.top_product_by_age(bought, s["dim_product"]),
         "report_min_country": reports.min_country(s["fact_sales"], s["dim_country"]),
     }
 
@@ -446,7 +442,7 @@ def report_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, work_dir:
     s = built_star(spark, source_dir, as_of, work_dir)
     wh = Warehouse(spark, f"{work_root(spark, work_dir)}/reports")
     run_id = new_run_id()
-    written = {n: wh.write(df, n, run_id) for n, df in _report_frames(s).items()}
+    written = {n: wh.write(df, n, run_id) for n, df in _report_frames(s, cut_lineage).items()}
     wh.publish(run_id, written)
     return _counts_frame(spark, written, REPORTS, "report_name")
 
