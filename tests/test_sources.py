@@ -79,4 +79,4 @@ def test_round_trip_keeps_types_and_layout(spark, tmp_path):
     back = wh.read_path(path, spec)
     assert back.schema == spec.struct() or [f.dataType for f in back.schema] == [f.dataType for f in spec.struct()]
     assert [tuple(r) for r in back.collect()] == rows and n == 1
-    assert (tmp_path / "wh" / "dim_product" / "r1" / "Effective_From_month=2020-01-01").exists()
+    assert (tmp_path / "wh" / "dim_product" / "build=r1" / "Effective_From_month=2020-01-01").exists()
