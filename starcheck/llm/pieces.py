@@ -8,7 +8,9 @@ scores add up to most.  The scores of pair-merging models are ranks, whose sums
 nothing, so for them the fold merges neighbouring parts in the order of rank.
 
 Documents travel in compressed blocks that ask for their distinct words by hash
-range; the answers return to the block, so no frequent word is hot.  Characters
+range; the answers return to the block, so no frequent word is hot.  The commonest
+words of a few blocks are encoded first and known to every task, so that nobody need
+ask for them; which words these are changes the traffic, not the result.  Characters
 without a piece are encoded as bytes.  Null and empty texts have no pieces.
 A word of more than ``LONGEST`` bytes is encoded in parts of that length.
 """
@@ -17,11 +19,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ LONGEST = 192
 LEAST_RANGES = 128
 BITS = 61
 REMEMBERED = 1 << 20
+COMMON_WORDS, COMMON_BLOCKS = 1 << 18, 16
 SPACE = "▁"
 
 
@@ -97,8 +102,46 @@ def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return byte_spans(data)(starts, np.append(starts[1:], len(data)))
 
 
-def _vocabulary(docs: DataFrame, joined: np.ndarray, parts: int) -> DataFrame:
-    """Distinct words (hash, word) of all texts, in ``parts`` partitions by hash."""
+class Known(NamedTuple):
+    """Words whose pieces every task knows: sorted hashes, and where each word's pieces begin among ``ids``."""
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+    ids: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are known, and the places of those."""
+        at = np.searchsorted(self.hashes, hashes)
+        held = np.append(self.hashes, np.uint64(0))[at] == hashes
+        held &= at < len(self.hashes)
+        return held, at[held]
+
+
+def _common(docs: DataFrame, table: PieceTable, parts: int) -> Known:
+    """The pieces of at most ``COMMON_WORDS`` words, the commonest in ``COMMON_BLOCKS`` blocks from all over ``docs``."""
+    tasks, joined = max(1, docs.rdd.getNumPartitions()), table.joined
+    step, blocks = -(-tasks // COMMON_BLOCKS), -(-COMMON_BLOCKS // tasks)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if TaskContext.get().partitionId() % step:
+            return
+        for part in islice((part for batch in batches for part in slices(batch, BLOCK_BYTES)), blocks):
+            data, starts, _ = _words(part["text"], joined)
+            hashes, first, n = np.unique(_hashes(data, starts), return_index=True, return_counts=True)
+            ends = np.append(starts[1:], len(data))
+            words = [data[a:b].tobytes() for a, b in zip(starts[first], ends[first], strict=True)]
+            yield pa.record_batch([hashes.view(np.int64), pa.array(words, pa.binary()), n], names=["hash", "word", "n"])
+
+    counted = docs.select("text").mapInArrow(read, "hash long, word binary, n long").groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+    words = counted.where("n > 1").orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).select("hash", "word")
+    found = encode_words(words.repartition(parts, "hash"), table).toArrow()
+    hashes = found["hash"].to_numpy().view(np.uint64)
+    pieces = found["pieces"].combine_chunks().take(pa.array(order := np.argsort(hashes)))
+    return Known(hashes[order], pieces.offsets.to_numpy().astype(np.int64), pieces.values.to_numpy())
+
+
+def _vocabulary(docs: DataFrame, joined: np.ndarray, parts: int, common: Broadcast[Known]) -> DataFrame:
+    """Distinct words (hash, word) of all texts but the common ones, in ``parts`` partitions by hash."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.empty(0, np.uint64)  # words sent lately needn't be shuffled again
@@ -106,7 +149,7 @@ def _vocabulary(docs: DataFrame, joined: np.ndarray, parts: int) -> DataFrame:
             for part in slices(batch, BLOCK_BYTES):
                 data, starts, _ = _words(part["text"], joined)
                 hashes, first = np.unique(_hashes(data, starts), return_index=True)
-                new = ~np.isin(hashes, sent, assume_unique=True)
+                new = ~(np.isin(hashes, sent, assume_unique=True) | common.value.find(hashes)[0])
                 hashes, first = hashes[new], first[new]
                 sent = np.concatenate([sent, hashes] if len(sent) < REMEMBERED else [hashes])
                 ends = np.append(starts[1:], len(data))
@@ -216,6 +259,7 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     """doc_id and ``pieces``, the piece ids of each text."""
     blocks = _pack(docs).repartition("block")
     ranges, joined = max(LEAST_RANGES, docs.rdd.getNumPartitions()), table.joined
+    common = docs.sparkSession.sparkContext.broadcast(_common(docs, table, ranges))
     # A word has no more pieces than bytes.
     count_type, id_type = np.min_scalar_type(LONGEST), np.min_scalar_type(len(table.bytes))
 
@@ -223,6 +267,7 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
         for batch in batches:
             for block, packed in zip(batch["block"], batch["docs"], strict=True):
                 hashes = np.unique(_block_words(packed.as_py(), joined)[1])
+                hashes = hashes[~common.value.find(hashes)[0]]
                 filled, cuts = np.unique(_ranges(hashes, ranges), return_index=True)
                 parts = [part.tobytes() for part in np.split(hashes, cuts[1:])] if len(hashes) else []
                 yield pa.record_batch(
@@ -247,14 +292,18 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
             for row in batch.to_pylist():
                 held, hashes, first = _block_words(row["docs"], joined)
                 distinct, word = np.unique(hashes, return_inverse=True)
-                asked = np.bincount(_ranges(distinct, ranges), minlength=1)
-                sizes, flat = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+                known, at = common.value.find(distinct)
+                asked = np.bincount(_ranges(distinct[~known], ranges), minlength=1)
+                sizes, flat = [np.empty(0, np.int64)], [common.value.ids]
                 for answer in sorted(row["answers"] or [], key=lambda x: x["range"]):
                     n = int(asked[answer["range"]])
                     sizes.append(np.frombuffer(answer["answer"], count_type, n).astype(np.int64))
                     flat.append(np.frombuffer(answer["answer"], id_type, offset=count_type.itemsize * n).astype(np.int32))
                 sizes, flat = np.concatenate(sizes), np.concatenate(flat)
-                begin, size = (np.cumsum(sizes) - sizes)[word], sizes[word]
+                begin, size = np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int64)
+                begin[known], size[known] = common.value.offsets[at], np.diff(common.value.offsets)[at]
+                begin[~known], size[~known] = len(common.value.ids) + np.cumsum(sizes) - sizes, sizes
+                begin, size = begin[word], size[word]
                 ends = np.cumsum(size)
                 ids = flat[np.repeat(begin - (ends - size), size) + np.arange(size.sum())]
                 offsets = np.append(0, ends)[first].astype(np.int32)
@@ -264,7 +313,7 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
         blocks.mapInArrow(ask, "range long, block long, hashes binary")
         .groupBy("range")
         .cogroup(
-            encode_words(_vocabulary(docs, joined, ranges), table)
+            encode_words(_vocabulary(docs, joined, ranges, common), table)
             .withColumn("range", F.expr(f"shiftrightunsigned(shiftrightunsigned(hash, 32) * {ranges}, 32)"))
             .groupBy("range")
         )

@@ -4,25 +4,24 @@ Messages such as mail replies say what they answer only by quoting it.  Each
 line's leading ``>`` marks give its quote level.  What a message quotes at its
 first level, freed of one mark, is the message it answers: with that one's own
 quotes, or without them, or only some of its lines.  All three are normalised and
-hashed, and joined to the hashes of earlier messages; the fullest match wins, and
-of equal messages the earliest.  Following these links to their start gives each
+hashed, and looked up among the hashes of earlier messages; the fullest match wins,
+and of equal messages the latest before the reply.  Following these links to their start gives each
 message its conversation and place, and the quotes are taken out.
 
 Messages may say in which exchange they were sent: a mailbox, channel or ticket.
 A message then answers only messages of its own exchange, so conversations that
-open with the same greeting stay apart.  Without it nothing tells equal messages
-apart, and replies to them meet at the earliest.
+open with the same greeting stay apart.  Without it only time tells equal messages
+apart.
 
-Only Spark functions are used.  Equal messages of an exchange are aggregated to one
-row before the join, so a greeting that opens a third of all conversations is no
-hot spot.
+Only Spark functions are used.  The lookup sorts all hashes by value and time over
+even ranges, so a greeting that opens a third of all conversations is no hot spot.
 Null texts are empty; a message without a time is never an original and answers
 nothing.  Message ids must be unique.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcheck.session import cut_lineage
@@ -63,33 +62,45 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _forms(whole: F.Column, own: F.Column, lines: F.Column) -> F.Column:
-    """Hashes by which a message can be known: all of it, without quotes, and line by line."""
-    form = lambda kind, text: F.struct(F.lit(kind).alias("kind"), F.unhex(F.md5(_normal(text).cast("binary"))).alias("hash"), (_normal(text) != "").alias("full"))
+    """Hashes by which a message can be known in its exchange: all of it, without quotes, and line by line."""
+    exchange = F.coalesce(F.concat(F.lit("="), F.col("exchange").cast("string")), F.lit(""))
+    key = lambda kind, text: F.unhex(F.md5(F.concat_ws("\n", F.lit(str(kind)), _normal(text), exchange).cast("binary")))
+    form = lambda kind, text: F.struct(F.lit(kind).alias("kind"), key(kind, text).alias("key"), (_normal(text) != "").alias("full"))
     single = F.transform(F.filter(lines, lambda line: F.length(line) >= LEAST_LINE), lambda line: form(2, line))
     return F.filter(F.array_union(F.array(form(0, whole), form(1, own)), single), lambda x: x["full"])
 
 
+def latest_before(originals: DataFrame, quotes: DataFrame) -> DataFrame:
+    """``quotes`` (key, kind, sent, message_id) with ``original``, the latest of ``originals`` of the same key sent earlier.
+
+    Both are sorted together, in ranges of even size whatever the keys.  The original
+    sought is the nearest one above a quote: in its own range, or else the last one of
+    the ranges before.
+    """
+    rows = originals.select("key", F.lit(None).cast("int").alias("kind"), "sent", "message_id").unionByName(quotes)
+    order = [F.col("key"), F.col("sent"), F.col("kind").desc_nulls_last(), F.col("message_id")]  # what is sent at once is not earlier
+    ranged = cut_lineage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    original = F.when(F.col("kind").isNull(), F.struct("key", "sent", "message_id"))
+    above = Window.partitionBy("range").orderBy(*order)
+    ends = ranged.groupBy("range").agg(F.max(original).alias("end"))  # one row a range
+    carried = ends.select(
+        F.col("range").alias("_range"), F.max("end").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)).alias("carried")
+    )
+    seen = ranged.withColumn("seen", F.last(original, ignorenulls=True).over(above.rowsBetween(Window.unboundedPreceding, 0)))
+    found = seen.where("kind IS NOT NULL").join(F.broadcast(carried), F.col("range") == F.col("_range"))
+    return found.withColumn("original", F.coalesce("seen", "carried")).where("original.key = key").select(*quotes.columns, "original")
+
+
 def answered(parsed: DataFrame) -> DataFrame:
     """message_id and parent_id for each message that quotes an earlier one of its exchange."""
     top = F.filter("quoted", lambda line: quote_level(line) == 0)
     longest = F.array_max(F.transform(top, lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))["line"]
-    originals = parsed.where("sent IS NOT NULL").select(
-        "message_id", "exchange", "sent", F.explode(_forms(F.coalesce("text", F.lit("")), F.col("own"), F.split("own", "\n", -1))).alias("form")
-    )
-    first = originals.groupBy(
-        F.col("exchange").alias("_exchange"), F.col("form.kind").alias("_kind"), F.col("form.hash").alias("_hash")
-    ).agg(F.min(F.struct("sent", "message_id")).alias("original"))
-    quotes = parsed.where(F.size("quoted") > 0).select(
-        "message_id",
-        "exchange",
-        "sent",
-        F.explode(_forms(F.array_join("quoted", "\n"), F.array_join(top, "\n"), F.array_compact(F.array(longest)))).alias("form"),
-    )
-    same = (F.col("form.kind") == F.col("_kind")) & (F.col("form.hash") == F.col("_hash"))
-    found = quotes.join(first, F.col("exchange").eqNullSafe(F.col("_exchange")) & same).where("original.sent < sent")
-    return found.groupBy("message_id").agg(F.min(F.struct("_kind", "original")).alias("best")).select(
-        "message_id", F.col("best.original.message_id").alias("parent_id")
-    )
+    known = _forms(F.coalesce("text", F.lit("")), F.col("own"), F.split("own", "\n", -1))
+    asked = _forms(F.array_join("quoted", "\n"), F.array_join(top, "\n"), F.array_compact(F.array(longest)))
+    timed = parsed.where("sent IS NOT NULL")
+    spread = lambda frame, forms: frame.select("message_id", "sent", F.explode(forms).alias("form")).select("form.key", "form.kind", "sent", "message_id")
+    found = latest_before(spread(timed, known), spread(timed.where(F.size("quoted") > 0), asked))
+    return found.groupBy("message_id").agg(F.min_by(F.col("original.message_id"), "kind").alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

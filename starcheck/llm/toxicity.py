@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcheck.llm.words import PUNCTUATION, Run, runs
@@ -35,11 +35,11 @@ REACH, MAX_COUPLING, SEGMENT = 48, 2.0, 208
 
 @dataclass(frozen=True)
 class Sample:
-    """Bounds of the labelled rows that the model is fitted on."""
+    """Bounds of the labelled rows that the model is fitted on, and of their texts' total length for each label."""
 
     toxic_rows: int = 2000
     clean_rows: int = 4000
-    max_chars: int = 50_000
+    chars: int = 40_000_000
 
 
 def token_features(run: Run) -> np.ndarray:
@@ -243,10 +243,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> Tagg
         known.where(F.col("toxic") == kind).orderBy(F.xxhash64("_doc"), "_doc").limit(rows)
         for kind, rows in ((1, sample.toxic_rows), (0, sample.clean_rows))
     ]
+    asked = F.broadcast(chosen[0].union(chosen[1]))
+    # Texts are taken whole, in the order of the choice, until their total length is reached.
+    sized = docs.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("_doc")).select("_doc", "toxic", F.coalesce(F.char_length("text"), F.lit(0)).alias("n"))
+    before = Window.partitionBy("toxic").orderBy(F.xxhash64("_doc"), "_doc").rowsBetween(Window.unboundedPreceding, -1)
+    kept = sized.where(F.col("n") <= sample.chars).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("before") + F.col("n") <= sample.chars)
     rows = (
         docs.select("doc_id", "text")
-        .where(F.coalesce(F.char_length("text"), F.lit(0)) <= sample.max_chars)
-        .join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("_doc"))
+        .join(F.broadcast(kept.select("_doc", "toxic")), F.col("doc_id") == F.col("_doc"))
         .select("doc_id", "text", "toxic")
         .toArrow()
         .sort_by("doc_id")

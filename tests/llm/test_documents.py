@@ -269,6 +269,17 @@ def test_toxic_words_are_learned_and_held_out_texts_told_apart(spark):
     assert one_kind.where("toxicity > 0.5").isEmpty()
 
 
+def test_long_labelled_texts_are_learned_from(spark):
+    # Made-up texts of some 60,000 letters; "vilest" marks the toxic ones.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=10_000) + ["vilest"] * (i % 4 == 0) * 3)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.where("doc_id < 40").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    found = by_id(toxicity.score(docs, toxicity.train(docs, labels)), "toxicity")
+    assert all((found[i][0] >= 0.5) == (i % 4 == 0) for i in range(40, 60))
+
+
 def test_empty_tables_give_empty_results(none):
     table = pieces.PieceTable(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for result in (

@@ -87,3 +87,28 @@ def test_equal_openings_of_different_exchanges_stay_apart(spark):
     frame = spark.createDataFrame(rows, "message_id long, exchange string, sent int, role string, text string")
     found = {r["message_id"]: (r["conversation_id"], r["position"]) for r in quoted_chat.conversations(frame).collect()}
     assert found == {10 * k + turn: (10 * k, turn) for k in range(1, 4) for turn in range(2)}
+
+
+def test_a_reply_answers_the_latest_of_equal_messages(spark):
+    # A made-up exchange that says the same thing again and again; each message quotes the two before it.
+    turns = ["Continue.", "Part one.", "Continue.", "Part two.", "Continue.", "Part three."]
+    quote = lambda i: [f"{'>' * back} {turns[i - back]}" for back in (2, 1) if i >= back]
+    rows = [(i, i, "ann", "\n".join([*quote(i), text])) for i, text in enumerate(turns)]
+    frame = spark.createDataFrame(rows, "message_id long, sent int, role string, text string")
+    found = sorted((r["message_id"], r["conversation_id"], r["position"], r["text"]) for r in quoted_chat.conversations(frame).collect())
+    assert found == [(i, 0, i, text) for i, text in enumerate(turns)]
+
+
+def test_equal_messages_are_looked_up_over_all_ranges(spark):
+    # Made-up times: one key holds nearly all rows, so it lies in several ranges.
+    key = F.when(F.col("id") % 50 == 0, F.lit("rare")).otherwise(F.lit("hot")).cast("binary").alias("key")
+    originals = spark.range(0, 4000).where("id % 7 = 3 AND id < 1500").select(key, F.col("id").alias("sent"), F.col("id").alias("message_id"))
+    quotes = spark.range(0, 4000).select(key, F.lit(1).alias("kind"), F.col("id").alias("sent"), F.col("id").alias("message_id"))
+    found = {r["message_id"]: r["original"]["message_id"] for r in quoted_chat.latest_before(originals, quotes).collect()}
+    last, expected = {}, {}
+    for i in range(4000):
+        if (i % 50 == 0) in last:
+            expected[i] = last[i % 50 == 0]
+        if i % 7 == 3 and i < 1500:
+            last[i % 50 == 0] = i
+    assert found == expected
