@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 
 from starcheck.llm.words import buffers, byte_spans, slices
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 LONGEST = 192
 LEAST_RANGES = 128
 BITS = 61
 REMEMBERED = 1 << 20
-COMMON_WORDS, COMMON_BLOCKS = 1 << 18, 16
+COMMON_WORDS, COMMON_BLOCKS = 1 << 18, 32
 SPACE = "▁"
 
 
@@ -289,7 +289,8 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):  # one block at a time in memory
+                row = batch.slice(i, 1).to_pylist()[0]
                 held, hashes, first = _block_words(row["docs"], joined)
                 distinct, word = np.unique(hashes, return_inverse=True)
                 known, at = common.value.find(distinct)
