@@ -5,13 +5,14 @@ customer version valid on its order day, a line the product version valid on
 its order's day.  These are equi-joins on the natural key with the interval as
 an extra condition; a heavy key (a guest account, a best-selling product) is
 split by adaptive skew-join handling, and a dimension small enough at run time
-is broadcast by adaptive execution.  Rows that cannot be resolved are not
+is broadcast by adaptive execution.  A key's versions are joined in blocks, so a
+row meets about the square root of their number instead of all.  Rows that cannot be resolved are not
 dropped silently: they come out as rejects with the first reason that applies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcheck.functions.columns import country_code
@@ -43,6 +44,37 @@ def customer_country(customers: DataFrame) -> DataFrame:
     )
 
 
+def version_blocks(dim: DataFrame, key: str, sk: str) -> DataFrame:
+    """A history's versions in blocks of consecutive ones: ``key``, the block's interval, and its ``versions``.
+
+    A key with n versions has about sqrt(n) blocks of sqrt(n) versions; most keys have one of each.
+    """
+    of_key = Window.partitionBy(key)
+    version = F.struct("Effective_From", "Effective_To", F.col(sk).alias("sk"))
+    numbered = dim.select(
+        key,
+        version.alias("version"),
+        F.row_number().over(of_key.orderBy("Effective_From", sk)).alias("n"),
+        F.ceil(F.sqrt(F.count(F.lit(1)).over(of_key))).alias("size"),
+    )
+    blocks = numbered.groupBy(key, F.floor((F.col("n") - 1) / F.col("size")).alias("block"))
+    return blocks.agg(
+        F.min("version.Effective_From").alias("Block_From"),
+        F.when(F.every(F.col("version.Effective_To").isNotNull()), F.max("version.Effective_To")).alias("Block_To"),
+        F.collect_list("version").alias("versions"),
+    ).drop("block")
+
+
+def _within(day: Column, start: Column, end: Column) -> Column:
+    return (start <= day) & (end.isNull() | (day < end))
+
+
+def _key_on(day: Column) -> Column:
+    """The surrogate key of the version valid on ``day`` in the joined block ``d``, or NULL."""
+    valid = F.filter("d.versions", lambda v: _within(day, v["Effective_From"], v["Effective_To"]))
+    return F.get(valid, F.lit(0))["sk"]
+
+
 def order_headers(orders: DataFrame) -> DataFrame:
     """One row per non-NULL Order_ID: its row when all copies agree, else marked conflicting.
 
@@ -74,12 +106,12 @@ def resolve_orders(orders: DataFrame, dim_customer: DataFrame, customers: DataFr
     status = snapshot(dim_ship_status).select("Order_ID", "ShipStatus_SK")
     heads = heads.join(status, "Order_ID", "left")
     day = F.to_date(F.col("h.Order_Date"))
-    versions = dim_customer.select("Customer_ID", "Customer_SK", "Effective_From", "Effective_To")
+    versions = version_blocks(dim_customer, "Customer_ID", "Customer_SK")
     cust = cut_lineage(versions.join(customer_country(customers), "Customer_ID", "left")).alias("d")
     lookup = F.col("h.Customer_ID") == F.col("d.Customer_ID")
-    valid = (F.col("d.Effective_From") <= day) & (F.col("d.Effective_To").isNull() | (day < F.col("d.Effective_To")))
+    valid = _within(day, F.col("d.Block_From"), F.col("d.Block_To"))
     resolved = heads.alias("h").join(cust, lookup & valid & ~F.col("h._conflicting"), "left")
-    resolved = resolved.select("h.*", "d.Customer_SK", "d.Country_ISO")
+    resolved = resolved.select("h.*", _key_on(day).alias("Customer_SK"), "d.Country_ISO")
     reason = (
         F.when(F.col("_conflicting"), F.lit("conflicting_order"))
         .when(F.col("Customer_ID").isNull(), F.lit("null_customer_id"))
@@ -120,12 +152,11 @@ def resolve_lines(lines: DataFrame, fact: DataFrame, dim_product: DataFrame) ->
     """Every order line with its product version, or the reason the bridge cannot take it."""
     orders = fact.select("Order_ID", F.to_date("Order_Date").alias("_day"), F.lit(True).alias("_in_fact"))
     with_day = lines.join(orders, "Order_ID", "left")
-    prod = dim_product.select("Product_ID", "Product_SK", "Effective_From", "Effective_To").alias("d")
-    valid = (F.col("d.Effective_From") <= F.col("l._day")) & (
-        F.col("d.Effective_To").isNull() | (F.col("l._day") < F.col("d.Effective_To"))
-    )
+    # Stored first for the same reason as the customers' lookup.
+    prod = cut_lineage(version_blocks(dim_product, "Product_ID", "Product_SK")).alias("d")
+    valid = _within(F.col("l._day"), F.col("d.Block_From"), F.col("d.Block_To"))
     resolved = with_day.alias("l").join(prod, (F.col("l.Product_ID") == F.col("d.Product_ID")) & valid, "left")
-    resolved = resolved.select(*[F.col(f"l.{c}") for c in LINE_COLUMNS], "l._in_fact", F.col("d.Product_SK"))
+    resolved = resolved.select(*[F.col(f"l.{c}") for c in LINE_COLUMNS], "l._in_fact", _key_on(F.col("l._day")).alias("Product_SK"))
     reason = (
         F.when(F.col("Order_ID").isNull(), F.lit("null_order_id"))
         .when(F.col("_in_fact").isNull(), F.lit("order_not_in_fact"))

@@ -36,7 +36,7 @@ def nightly_run(
     steps = {
         "ingest": lambda: ingest.staging_ingest(spark, source_dir, work_dir=work, run_id=run_id),
         "profile": lambda: profiling.staging_profile(spark, source_dir),
-        "quality": lambda: quality.quality_run(spark, source_dir, run_ts, log_path=f"{root}/quality_log"),
+        "quality": lambda: quality.quality_run(spark, source_dir, run_ts, log_path=f"{root}/quality_log", run_id=run_id),
         "warehouse": lambda: warehouse.warehouse_build(spark, source_dir, as_of, work_dir=work),
         "acceptance": lambda: warehouse.warehouse_acceptance(spark, source_dir, as_of, audit_date, work),
         "reports": lambda: warehouse.report_refresh(spark, source_dir, as_of, work_dir=work),

@@ -32,23 +32,21 @@ def quality_run(
     log_path: str | None = None,
     mode: str = "append",
     future_dates: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run the twelve rules over the three extracts and log one row per table.
 
     The rows of a run are appended to the log (or replace it when ``mode`` is
     'overwrite') in one write, under a run id, and read back from the log.
+    A run repeated under its ``run_id`` replaces its own rows, so the log holds it once.
     With ``future_dates`` the date rule fills ``future_date_errors`` and joins
     the verdict; otherwise that counter is 0.
     """
     log_path = log_path or f"{work_root(spark)}/quality_log"
-    run_id = new_run_id()
+    run_id = run_id or new_run_id()
     rows = quality_log_rows(spark, source_dir, run_ts, future_dates).withColumn("run_id", F.lit(run_id))
-    if mode == "overwrite":
-        rows.coalesce(1).write.mode("overwrite").partitionBy("run_id").option(
-            "partitionOverwriteMode", "static"
-        ).parquet(log_path)
-    else:
-        rows.coalesce(1).write.mode("append").partitionBy("run_id").parquet(log_path)
+    replaced = "static" if mode == "overwrite" else "dynamic"  # the whole log, or this run's folder
+    rows.coalesce(1).write.mode("overwrite").partitionBy("run_id").option("partitionOverwriteMode", replaced).parquet(log_path)
     return spark.read.parquet(log_path).where(F.col("run_id") == run_id).drop("run_id")
 
 

@@ -27,7 +27,8 @@ from starcheck.operators.scd2 import (
 )
 from starcheck.plans.model import AS_OF, AUDIT_DATE, CUT1, CUT2, FROM_MONTH, SNAPSHOT_DATE, TO_MONTH, work_root
 from starcheck.session import cut_lineage, new_run_id, shared_dir
-from starcheck.sources.schemas import BIGINT, MONEY, SPEC_BY_NAME, STAR_SPECS, STRING, WALL_CLOCK, TableSpec, schema
+from starcheck.sources.changes import ChangedTables
+from starcheck.sources.schemas import BIGINT, MONEY, SPEC_BY_NAME, STAR_SPECS, STRING, WALL_CLOCK, TableSpec, raw_schema, schema
 from starcheck.sources.sinks import Warehouse
 from starcheck.sources.staging import read_all, read_raw, table_path
 
@@ -796,46 +797,26 @@ def _retain_feed(spark, root: str, name: str, rows: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def apply_feed_batch(
-    spark: SparkSession,
-    dim: DataFrame,
-    retained: DataFrame,
-    batch: DataFrame,
-    key: str,
-    build,
-    name: str,
-    root: str,
-    run_id: str,
-    spec: TableSpec,
-) -> tuple[DataFrame, str]:
-    """Apply one batch to a published dimension: rebuild touched keys, write a new version, keep the rows.
-
-    The new version is computed from the previous one and the retained feed
-    before either is changed, written to its own folder and only then
-    published.  The batch's rows are retained last, by load day, so a rerun
-    after a stop recomputes the same version.
-    """
-    wh = Warehouse(spark, f"{root}/warehouse")
-    new_dim = apply_batch(dim, retained, batch, key, build)
-    path, n = wh.write(new_dim, name, run_id, spec=spec)
-    _retain_feed(spark, root, name + "_feed", batch)
-    wh.publish(run_id, {name: (path, n)})
-    return wh.read_path(path, spec), path
-
-
 def _dim_apply_job(spark, source_dir, feed_name, key, build, name, cut1, cut2, work_dir, as_of=None):
-    root = work_root(spark, work_dir)
-    run = input_fingerprint(spark, source_dir, name, "apply", cut1, cut2, as_of)
-    feed = read_raw(spark, source_dir, feed_name)
-    initial = feed.where(F.col("Load_Date") <= F.lit(cut1))
-    batch = feed.where((F.col("Load_Date") > F.lit(cut1)) & (F.col("Load_Date") <= F.lit(cut2)))
-    spec = SPEC_BY_NAME[name]
-    wh = Warehouse(spark, f"{root}/{run}/warehouse")
-    base_path, _ = wh.write(build(initial), name, "base", spec=spec)
-    retained = _retain_feed(spark, f"{root}/{run}", name + "_base", initial)
-    dim = wh.read_path(base_path, spec)
-    out, _ = apply_feed_batch(spark, dim, retained, batch, key, build, name, f"{root}/{run}", "after", spec)
-    return out
+    """Load a dimension up to ``cut1`` and then the batch up to ``cut2``, which writes only the keys it changes.
+
+    The rows of both loads are kept for later rebuilds.  Started again, the job goes on
+    after its last finished load.
+    """
+    run = input_fingerprint(spark, source_dir, name, "apply", cut1, cut2, as_of, tables=[feed_name])
+    wh = Warehouse(spark, f"{work_root(spark, work_dir)}/{run}/changes")
+    kept = ChangedTables(wh, {name: key}, {name: SPEC_BY_NAME[name].struct(), feed_name: raw_schema(feed_name)})
+    feed, day = read_raw(spark, source_dir, feed_name), F.col("Load_Date")
+    loads = [feed.where(day <= F.lit(cut1)), feed.where((day > F.lit(cut1)) & (day <= F.lit(cut2)))]
+    for load, arrived in list(enumerate(loads, 1))[kept.finished :]:
+        held = kept.keep(feed_name, load, arrived)
+        touched = None
+        if load > 1:
+            touched = arrived.where(F.col(key).isNotNull()).select(key).distinct()
+            held = held.join(touched, key, "left_semi")
+        kept.change(name, load, build(held), touched)
+        kept.publish(load)
+    return kept.read(name)
 
 
 def dim_customer_apply_batch(
