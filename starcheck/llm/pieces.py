@@ -255,8 +255,20 @@ def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
-def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
-    """doc_id and ``pieces``, the piece ids of each text."""
+def _spelled(batch: pa.RecordBatch, table: PieceTable) -> pa.RecordBatch:
+    """Encoded documents (doc_id, pieces) with ``text``, what their pieces spell."""
+    pieces = pc.fill_null(batch["pieces"], [])
+    at, flat = pieces.offsets.to_numpy(), pieces.values.to_numpy()
+    texts = [table.decode(flat[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+    return pa.record_batch([batch["doc_id"], batch["pieces"], pa.array(texts, pa.string())], names=["doc_id", "pieces", "text"])
+
+
+def encode(docs: DataFrame, table: PieceTable, decoded: bool = False) -> DataFrame:
+    """doc_id and ``pieces``, the piece ids of each text.
+
+    With ``decoded`` also ``text``, decoded from the pieces by the same process, which
+    saves an executor the memory of a second one.
+    """
     blocks = _pack(docs).repartition("block")
     ranges, joined = max(LEAST_RANGES, docs.rdd.getNumPartitions()), table.joined
     common = docs.sparkSession.sparkContext.broadcast(_common(docs, table, ranges))
@@ -308,7 +320,8 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
                 ends = np.cumsum(size)
                 ids = flat[np.repeat(begin - (ends - size), size) + np.arange(size.sum())]
                 offsets = np.append(0, ends)[first].astype(np.int32)
-                yield pa.record_batch([held["doc_id"].combine_chunks(), pa.ListArray.from_arrays(offsets, ids)], names=["doc_id", "pieces"])
+                out = pa.record_batch([held["doc_id"].combine_chunks(), pa.ListArray.from_arrays(offsets, ids)], names=["doc_id", "pieces"])
+                yield _spelled(out, table) if decoded else out
 
     answers = (
         blocks.mapInArrow(ask, "range long, block long, hashes binary")
@@ -324,7 +337,7 @@ def encode(docs: DataFrame, table: PieceTable) -> DataFrame:
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
     answered = blocks.join(answers, F.col("block") == F.col("_block"), "left").select("docs", "answers")
-    return answered.mapInArrow(assemble, f"doc_id {kind}, pieces array<int>")
+    return answered.mapInArrow(assemble, f"doc_id {kind}, pieces array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
@@ -332,10 +345,7 @@ def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = pc.fill_null(batch["pieces"], [])
-            at, flat = pieces.offsets.to_numpy(), pieces.values.to_numpy()
-            texts = [table.decode(flat[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.record_batch([batch["doc_id"], batch["pieces"], pa.array(texts, pa.string())], names=["doc_id", "pieces", "text"])
+            yield _spelled(batch, table)
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "pieces").mapInArrow(read, f"doc_id {kind}, pieces array<int>, text string")
@@ -349,7 +359,7 @@ def default_model() -> str:
 def encoded_and_decoded(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Piece ids of every text, and a digest of what they decode to."""
     table = PieceTable(model or default_model())
-    return decode(encode(docs, table), table).select(
+    return encode(docs, table, decoded=True).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )
 
