@@ -9,7 +9,8 @@ similarity of at least the threshold; linked documents form components.
    position on.  Neighbours in such an order share the longest prefixes: where
    signatures are dense a window of neighbours reaches deep prefixes, where they
    are sparse it goes down to ``LEAST_DEPTH`` values.  Neighbours whose
-   signatures look alike form candidate clusters.
+   signatures look alike form candidate clusters.  The first trees join most of
+   them; the others only add links between clusters that are still apart.
 3. Each cluster is settled on full shingle sets.  Members are compared until all
    are linked or all pairs are seen, so no link within a cluster is lost.
 4. A large cluster, such as pages that share a template, is never held by one
@@ -41,6 +42,7 @@ from starcheck.session import cut_lineage
 
 VALUES, LEAST_DEPTH = 80, 4
 TREES = VALUES // LEAST_DEPTH
+FIRST_TREES = 2
 # Neighbours on each side that a signature is compared with in each tree.
 WINDOW = 24
 # Share of equal signature values from which two documents may be similar: five
@@ -101,8 +103,11 @@ def signatures(docs: DataFrame, n_words: int) -> DataFrame:
     )
 
 
-def neighbour_links(signed: DataFrame, threshold: float) -> DataFrame:
-    """Edges (a, b) that connect documents whose signatures look alike, from neighbours in all trees."""
+def neighbour_links(signed: DataFrame, threshold: float, first: int = 0, last: int = TREES - 1) -> DataFrame:
+    """Edges (a, b) between the groups of documents whose signatures look alike, from neighbours in some trees.
+
+    ``signed`` holds doc_id, signature and ``group``, what is known to belong together.
+    """
     least = threshold * VALUES - SLACK * np.sqrt(VALUES * threshold * (1 - threshold))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +115,7 @@ def neighbour_links(signed: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             data, at = buffers(batch["key"])
             tree = np.append(tree[-WINDOW:], batch["tree"].to_numpy())
-            ids = np.append(ids[-WINDOW:], batch["doc_id"].to_numpy())
+            ids = np.append(ids[-WINDOW:], batch["group"].to_numpy())
             keys = np.concatenate([keys[-WINDOW:], data[at[0] : at[-1]].reshape(-1, VALUES)])
             prefix = np.ascontiguousarray(keys[:, :LEAST_DEPTH]).view(np.uint32).ravel()
             pairs = []
@@ -122,17 +127,34 @@ def neighbour_links(signed: DataFrame, threshold: float) -> DataFrame:
                 pairs.append(np.stack([i, i + step]))
             if pairs:
                 root = roots(len(ids), *np.concatenate(pairs, 1))
-                moved = np.flatnonzero(root != np.arange(len(ids)))
-                yield pa.record_batch([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
+                apart = np.flatnonzero(ids != ids[root])
+                links = np.unique(np.stack([ids[apart], ids[root[apart]]]), axis=1)
+                yield pa.record_batch([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
 
     turned = "concat(substring(signature, {0} * tree + 1), substring(signature, 1, {0} * tree))".format(LEAST_DEPTH)
-    trees = signed.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "tree", F.expr(turned).alias("key"), "doc_id"
+    trees = signed.select("doc_id", "group", "signature", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("tree")).select(
+        "tree", F.expr(turned).alias("key"), "doc_id", "group"
     )
     order = ["tree", "key", "doc_id"]
     return trees.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, "a long, b long")
 
 
+def candidate_clusters(signed: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``component`` for the documents of ``signed`` (doc_id, signature) that look like another one."""
+    begun = connected_components(neighbour_links(signed.withColumn("group", F.col("doc_id")), threshold, last=FIRST_TREES - 1))
+    grouped = cut_lineage(
+        signed.join(begun, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "signature", F.coalesce("component", "doc_id").alias("group"), F.col("node").isNotNull().alias("joined")
+        )
+    )
+    joined = connected_components(neighbour_links(grouped, threshold, first=FIRST_TREES))
+    return (
+        grouped.join(joined, F.col("group") == F.col("node"), "left")
+        .where("joined OR node IS NOT NULL")
+        .select(F.col("doc_id").alias("node"), F.coalesce("component", "group").alias("component"))
+    )
+
+
 def linked_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set that it reaches over links of at least this Jaccard similarity.
 
@@ -194,7 +216,7 @@ def with_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, signed: DataFrame, n_words: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for the documents of ``signed`` that have a similar one."""
-    clusters = connected_components(neighbour_links(signed, percent / 100))
+    clusters = cut_lineage(candidate_clusters(signed, percent / 100))
     sizes = clusters.groupBy(F.col("component").alias("cluster")).agg((F.count("*") > PART).alias("large"))
     placed = clusters.join(sizes, F.col("component") == F.col("cluster")).select("cluster", "large", F.col("node").alias("doc"))
     members = cut_lineage(with_texts(docs, cut_lineage(placed)))
