@@ -36,7 +36,7 @@ LONGEST = 192
 LEAST_RANGES = 128
 BITS = 61
 REMEMBERED = 1 << 20
-COMMON_WORDS, COMMON_BLOCKS = 1 << 18, 32
+COMMON_WORDS, COMMON_BLOCKS = 1 << 18, 64
 SPACE = "▁"
 
 
@@ -233,10 +233,11 @@ def _pack(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 32
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         for batch in batches:
             for part in slices(batch, BLOCK_BYTES):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, part.schema, options=options) as out:
                     out.write_batch(part)
                 yield pa.record_batch([pa.array([name]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "docs"])
                 name += 1
