@@ -11,6 +11,8 @@ and cut-offs are keyword arguments, with defaults in :mod:`starcheck.plans.model
 - :mod:`~starcheck.plans.warehouse`: the star build, incremental batches, the
   load-day replay, audits, reports, reconciliation, status refresh, feed intake
   and catalog creation.
+- :mod:`~starcheck.plans.insights`: delivery times, products bought together, restated sales.
+- :mod:`~starcheck.plans.release`: extract rows that together pass the quality run.
 - :mod:`~starcheck.plans.nightly`: every stage in order, resumable.
 
 Each job module also holds reference SQL for DuckDB, as constants next to the

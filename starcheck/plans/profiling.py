@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcheck.operators import profile as prof
 from starcheck.plans.warehouse import REQUIRED_FIELDS
+from starcheck.session import cut_lineage
+from starcheck.sources.schemas import RAW_TABLES, raw_schema
 from starcheck.sources.staging import read_all, table_path
 
 PROFILED = ("stg_customer", "stg_order", "stg_shipping")
@@ -139,3 +144,68 @@ NULL_COUNTS_SQL = " UNION ALL ".join(
     for t, cols in MEASURED_COLUMNS.items()
     for c in cols
 )
+
+
+# -- columns that can link tables ----------------------------------------------------
+LINKABLE = (*RAW_TABLES, "stg_shipping_history")
+
+
+def value_counts(table: str, df: DataFrame) -> DataFrame:
+    """How many rows hold each value of each column; values as text, with their type."""
+    cells = [
+        F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), F.col(f"`{f.name}`").cast("string").alias("value"))
+        for f in df.schema.fields
+    ]
+    long = df.select(F.inline(F.array(*cells))).where("value IS NOT NULL")
+    return long.groupBy("type", "value", "column").agg(F.count("*").alias("n")).withColumn("table", F.lit(table))
+
+
+def join_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Pairs of columns of different tables that share values, and how far they do.
+
+    Tables are never joined: each value lists the columns that hold it, at most one entry
+    a column, and these short lists give the pairs.
+    """
+    counts = cut_lineage(reduce(DataFrame.unionByName, (value_counts(name, df) for name, df in tables.items())))
+    totals = counts.groupBy("table", "column").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("n") > 1).alias("repeated")
+    )
+    holders = counts.groupBy("type", "value").agg(F.collect_list(F.struct("table", "column", "n")).alias("held")).where("size(held) > 1")
+    pairs = (
+        holders.select("held", F.explode("held").alias("child"))
+        .select("child", F.explode("held").alias("parent"))
+        .where("child.table <> parent.table")
+        .groupBy(*(F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in ("child", "parent") for part in ("table", "column")))
+        .agg(F.sum("child.n").alias("matched_rows"), F.count("*").alias("matched_values"))
+    )
+    total_of = lambda side: totals.select(*(F.col(c).alias(f"{side}_{c}") for c in totals.columns))
+    return (
+        pairs.join(total_of("child"), ["child_table", "child_column"])
+        .join(total_of("parent"), ["parent_table", "parent_column"])
+        .select(
+            "child_table", "child_column", "parent_table", "parent_column", "child_rows", "matched_rows", "child_values",
+            "matched_values", "parent_values", F.col("parent_repeated").alias("parent_repeated_values"),
+        )
+    )
+
+
+def profile_join_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the raw tables can link them, judged by the values they share."""
+    return join_columns(read_all(spark, source_dir, LINKABLE))
+
+
+JOIN_COLUMNS_SQL = (
+    "WITH cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS t, '{f.name}' AS c, '{f.dataType.simpleString()}' AS kind, \"{f.name}\"::VARCHAR AS v FROM {t}"
+        for t in LINKABLE
+        for f in raw_schema(t).fields
+    )
+    + """), held AS (SELECT t, c, kind, v, count(*) AS n FROM cells WHERE v IS NOT NULL GROUP BY ALL),
+totals AS (SELECT t, c, sum(n)::BIGINT AS n_rows, count(*) AS n_values, count(*) FILTER (WHERE n > 1) AS repeated FROM held GROUP BY 1, 2),
+pairs AS (SELECT a.t AS child_table, a.c AS child_column, b.t AS parent_table, b.c AS parent_column, sum(a.n)::BIGINT AS matched_rows, count(*) AS matched_values
+    FROM held a JOIN held b ON a.kind = b.kind AND a.v = b.v AND a.t <> b.t GROUP BY ALL)
+SELECT child_table, child_column, parent_table, parent_column, x.n_rows AS child_rows, matched_rows,
+    x.n_values AS child_values, matched_values, y.n_values AS parent_values, y.repeated AS parent_repeated_values
+FROM pairs JOIN totals x ON x.t = child_table AND x.c = child_column JOIN totals y ON y.t = parent_table AND y.c = parent_column"""
+)

@@ -25,6 +25,14 @@ def quality_log_rows(spark: SparkSession, source_dir: str, run_ts=RUN_TS, future
     return run_checks(tables, sales_suite(run_ts, future_dates), run_ts)
 
 
+def logged(rows: DataFrame, log_path: str, run_id: str, mode: str = "append") -> DataFrame:
+    """Write a run's rows to the quality log and read them back."""
+    rows = rows.withColumn("run_id", F.lit(run_id))
+    replaced = "static" if mode == "overwrite" else "dynamic"  # the whole log, or this run's folder
+    rows.coalesce(1).write.mode("overwrite").partitionBy("run_id").option("partitionOverwriteMode", replaced).parquet(log_path)
+    return rows.sparkSession.read.parquet(log_path).where(F.col("run_id") == run_id).drop("run_id")
+
+
 def quality_run(
     spark: SparkSession,
     source_dir: str,
@@ -42,12 +50,8 @@ def quality_run(
     With ``future_dates`` the date rule fills ``future_date_errors`` and joins
     the verdict; otherwise that counter is 0.
     """
-    log_path = log_path or f"{work_root(spark)}/quality_log"
-    run_id = run_id or new_run_id()
-    rows = quality_log_rows(spark, source_dir, run_ts, future_dates).withColumn("run_id", F.lit(run_id))
-    replaced = "static" if mode == "overwrite" else "dynamic"  # the whole log, or this run's folder
-    rows.coalesce(1).write.mode("overwrite").partitionBy("run_id").option("partitionOverwriteMode", replaced).parquet(log_path)
-    return spark.read.parquet(log_path).where(F.col("run_id") == run_id).drop("run_id")
+    rows = quality_log_rows(spark, source_dir, run_ts, future_dates)
+    return logged(rows, log_path or f"{work_root(spark)}/quality_log", run_id or new_run_id(), mode)
 
 
 def dq_future_dates(spark: SparkSession, source_dir: str, run_ts=RUN_TS) -> DataFrame:

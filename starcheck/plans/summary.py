@@ -30,8 +30,8 @@ def order_costs(bridge: DataFrame, dim_product: DataFrame) -> DataFrame:
     return lines.groupBy("Order_ID").agg(F.sum("Quantity").alias("total_quantity"), F.sum(cost).cast(MONEY).alias("total_cost"))
 
 
-def summarise(star: dict[str, DataFrame]) -> DataFrame:
-    """Orders, amount, quantity and cost for every subset of month, country, age band and status."""
+def grouped_sales(star: dict[str, DataFrame]) -> DataFrame:
+    """Orders, amount, quantity and cost by month, country, age band and status."""
     ages = star["dim_customer"].select("Customer_SK", age_band(F.col("Under30_Flag")).alias("age_band"))
     status = star["dim_ship_status"].select("ShipStatus_SK", "Status")
     orders = (
@@ -41,11 +41,15 @@ def summarise(star: dict[str, DataFrame]) -> DataFrame:
         .join(status, "ShipStatus_SK", "left")
         .withColumn("order_month", F.trunc(F.to_date("Order_Date"), "month"))
     )
-    totals = ["total_amount", "total_quantity", "total_cost"]
-    finest = orders.groupBy(*GROUPS).agg(
-        F.count("*").alias("orders"), F.sum("Amount").alias("total_amount"), *(F.sum(c).alias(c) for c in totals[1:])
+    return orders.groupBy(*GROUPS).agg(
+        F.count("*").alias("orders"), F.sum("Amount").alias("total_amount"), *(F.sum(c).alias(c) for c in ("total_quantity", "total_cost"))
     )
-    cube = finest.cube(*GROUPS).agg(*(F.sum(c).alias(c) for c in ["orders", *totals]), F.grouping_id().alias("left_out"))
+
+
+def summarise(star: dict[str, DataFrame]) -> DataFrame:
+    """Orders, amount, quantity and cost for every subset of month, country, age band and status."""
+    measures = ("orders", "total_amount", "total_quantity", "total_cost")
+    cube = grouped_sales(star).cube(*GROUPS).agg(*(F.sum(c).alias(c) for c in measures), F.grouping_id().alias("left_out"))
     # grouping_id has a bit for each column left out, the first column's being the highest.
     named = [F.when(F.col("left_out").bitwiseAND(8 >> k) == 0, F.lit(name)) for k, name in enumerate(GROUPS)]
     money = [F.col(c).cast(MONEY).alias(c) for c in ("total_amount", "total_cost")]
@@ -57,7 +61,8 @@ def sales_cube(spark: SparkSession, source_dir: str, as_of=AS_OF, work_dir: str
     return publish_table(spark, "sales_cube", summarise(built_star(spark, source_dir, as_of, work_dir)), None, work_dir)
 
 
-CUBE_SQL = on_star(f""", per_order AS (SELECT Order_ID, sum(b.Quantity) AS quantity, sum(b.Quantity * p.Cost::DECIMAL(24,9)) AS cost
+# Orders with their quantity, cost and grouping columns, on top of the star.
+SALES_SQL = """, per_order AS (SELECT Order_ID, sum(b.Quantity) AS quantity, sum(b.Quantity * p.Cost::DECIMAL(24,9)) AS cost
     FROM bridge_order_product b LEFT JOIN dim_product p ON b.Product_SK = p.Product_SK GROUP BY 1),
 sales AS (SELECT CAST(date_trunc('month', f.Order_Date) AS DATE) AS order_month, f.Country_ISO,
         CASE WHEN c.Under30_Flag THEN 'under_30' WHEN NOT c.Under30_Flag THEN '30_and_over' ELSE 'unknown' END AS age_band,
@@ -65,7 +70,8 @@ sales AS (SELECT CAST(date_trunc('month', f.Order_Date) AS DATE) AS order_month,
     FROM fact_sales f LEFT JOIN per_order o ON f.Order_ID = o.Order_ID
     LEFT JOIN dim_customer c ON f.Customer_SK = c.Customer_SK
     LEFT JOIN dim_ship_status s ON f.ShipStatus_SK = s.ShipStatus_SK)
-""" + " UNION ALL BY NAME ".join(
+"""
+CUBE_SQL = on_star(SALES_SQL + " UNION ALL BY NAME ".join(
     f"""(SELECT '{",".join(names)}' AS grouped_by, {", ".join(g if g in names else f"NULL::{'DATE' if g == 'order_month' else 'VARCHAR'} AS {g}"
     for g in GROUPS)}, count(*) AS orders, sum(Amount)::DECIMAL(38,9) AS total_amount, sum(quantity)::BIGINT AS total_quantity,
     sum(cost)::DECIMAL(38,9) AS total_cost FROM sales {"GROUP BY " + ", ".join(names) if names else "HAVING count(*) > 0"})"""
