@@ -4,8 +4,9 @@ The graph begins with neighbours in several orders of the vectors, each around a
 few sampled ones.  Each
 round of NN-descent then introduces the neighbours of every node to one another,
 both those it chose and those that chose it, and each node keeps its best.  A
-query starts from its own node and repeatedly visits the neighbours of the best
-nodes seen so far.  All vectors are indexed.
+query starts from its own node and repeatedly visits the neighbours of the few best
+nodes that it hasn't expanded yet, so the nodes it looks at depend on the number of
+steps and not on the size of the table.  All vectors are indexed.
 
 A larger table needs more rounds and steps for the same recall, so neither number
 is fixed: rounds end when they change few edges, and steps when they change few of
@@ -20,6 +21,7 @@ different lengths are never compared.  Ids must be unique.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,11 @@ from starcheck.llm.words import buffers
 from starcheck.session import cut_lineage
 
 NEIGHBOURS = 24
-ORDERS, ORDER_BLOCK, PIVOTS = 16, 2048, 32
-BEAM = 256
+ORDERS, ORDER_BLOCK, PIVOTS = 8, 1024, 32
+# Nodes that a query remembers, and how many of them it expands in a step.
+BEAM, EXPANDED = 256, 64
 # Shares of edges and of best results that may still change in the last round and step.
-EDGES_SETTLED, RESULTS_SETTLED = 0.02, 0.001
+EDGES_SETTLED, RESULTS_SETTLED = 0.05, 0.01
 
 EDGES = "a long, b long, score double"
 
@@ -196,7 +199,9 @@ def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame, k: int) -> DataF
     Scores on the way are those of the short forms; the caller compares what is found.
     """
     short = cut_lineage(rounded(nodes))
-    links = graph.select("a", "b").union(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    # A node that very many chose leads back to the nearest of them only.
+    back = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score", "new"), NEIGHBOURS)
+    links = graph.select("a", "b").union(back.select("a", "b")).distinct()
     links = cut_lineage(links.select(F.col("a").alias("from"), F.col("b").alias("to")))
     asked = short.join(starts.select(F.col("id").alias("a")), F.col("id") == F.col("a")).select("a", F.col("code").alias("asked"))
     asked = cut_lineage(asked)
@@ -208,19 +213,23 @@ def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame, k: int) -> DataF
             score = np.where(of == sizes, np.einsum("ij,ij->i", asked[:, :dims], held[:, :dims]), -np.inf)
             yield pa.record_batch([batch["a"], batch["b"], pa.array(score.astype(np.float64))], names=["a", "b", "score"])
 
-    seen = asked.select("a", F.col("a").alias("b"), F.lit(2.0 * 127**2).alias("score"), F.lit(True).alias("new"))
-    while True:
-        # Only nodes that are new to the beam have neighbours that haven't been looked at.
-        ahead = seen.where("new").join(links, F.col("b") == F.col("from")).select("a", F.col("to").alias("b")).distinct()
+    seen = asked.select("a", F.col("a").alias("b"), F.lit(2.0 * 127**2).alias("score"), F.lit(True).alias("new"), F.lit(True).alias("next"))
+    seen = seen.withColumn("open", F.lit(True))
+    for step in count(1):
+        ahead = seen.where("next").join(links, F.col("b") == F.col("from")).select("a", F.col("to").alias("b")).distinct()
         fresh = ahead.join(seen.select("a", "b"), ["a", "b"], "left_anti")
         scored = fresh.join(short, F.col("b") == F.col("id")).join(asked, "a").select("a", "b", "asked", "code")
-        both = seen.withColumn("new", F.lit(False)).union(scored.mapInArrow(compare, EDGES).withColumn("new", F.lit(True)))
+        scored = scored.mapInArrow(compare, EDGES).select("*", F.lit(True).alias("new"), F.lit(True).alias("open"))
+        both = seen.select("a", "b", "score", F.lit(False).alias("new"), F.expr("open AND NOT next").alias("open")).union(scored)
         order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-        ranked = cut_lineage(both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= BEAM))
+        beam = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= BEAM)
+        ahead_of = F.sum(F.col("open").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        ranked = cut_lineage(beam.withColumn("next", F.col("open") & (ahead_of <= EXPANDED)))
         seen = ranked.drop("rank")
-        # A node is the first of its own results.
+        # A node is the first of its own results.  NN-descent has compared it with its neighbours'
+        # neighbours already, so the first two steps can't tell whether results have settled.
         changed, best = ranked.where(F.col("rank") <= k + 1).agg(F.count_if("new"), F.count("*")).first()
-        if changed <= RESULTS_SETTLED * best:
+        if step > 2 and changed <= RESULTS_SETTLED * best:
             return seen.select("a", "b", "score")
 
 
