@@ -64,7 +64,8 @@ def gnu_notice(name: str, version: str) -> str:
     return (
         f"[this {{3}} is] licensed under the gnu {name} public license {published} [either] version {version} {later} | "
         f"{given} the gnu {name} public license {published} [either] version {version} {published} {later} | "
-        f"{given} version {version} of the gnu {name} public license {published}"
+        f"{given} version {version} of the gnu {name} public license {published} | "
+        f"gnu {name} public license v{version} [0] {later}"
     )
 
 
@@ -87,6 +88,11 @@ TEMPLATES = {
         for kind in CREATIVE_COMMONS
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
     },
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "cc0-1.0": "cc0 1 0 universal [public domain dedication] | creative commons zero v1 0 universal",
+    "bsl-1.0": "[distributed] under the boost software license version 1 0",
+    "epl-1.0": "under the terms of the eclipse public license v1 0 | under the terms of the eclipse public license 1 0",
+    "epl-2.0": "under the terms of the eclipse public license v2 0 | under the terms of the eclipse public license [v] 2 0",
     "mpl-1.1": "subject to the mozilla public license version 1 1 [the license] [you may not use this file except in compliance "
     "with the license]",
     "mpl-2.0": "[this source code form is] subject to the terms of the mozilla public license v 2 0 [if a copy of the mpl was not "
@@ -107,6 +113,13 @@ TEMPLATES = {
     "used to endorse or promote products derived from this software without specific prior written permission",
 }
 
+# Source files mostly name their licence by a tag with its short name.
+TEMPLATES |= {
+    label: f"{text} | spdx license identifier {re.sub('[-.]', ' ', label)} [only] [or later]"
+    for label, text in TEMPLATES.items()
+    if label != "mit-notice"
+}
+
 ANY = 0
 
 

@@ -169,6 +169,24 @@ def test_unigram_path_has_the_best_score(spark):
     assert sum(by_number[i] for i in ids) == best[-1]
 
 
+def test_tags_and_short_notices_name_their_licence(spark):
+    notices = {
+        "apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+        "mit": "// SPDX-License-Identifier: MIT",
+        "gpl-2.0": "/* SPDX-License-Identifier: GPL-2.0-or-later */",
+        "bsd-3-clause": "SPDX-License-Identifier: BSD-3-Clause",
+        "gpl-3.0": "GNU General Public License v3.0",
+        "lgpl-2.1": "GNU Lesser General Public License v2.1",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "cc0-1.0": "CC0 1.0 Universal",
+        "bsl-1.0": "Distributed under the Boost Software License, Version 1.0.",
+        "epl-2.0": "made available under the terms of the Eclipse Public License 2.0",
+    }
+    rows = [*enumerate(notices.values()), (99, "SPDX-License-Identifier: unknown")]
+    found = {r.doc_id: [m.label for m in r.found] for r in licenses.license_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: [label] for i, label in enumerate(notices)} | {99: []}
+
+
 def test_licence_templates_accept_only_exact_mandatory_words(spark):
     texts = [
         "Copyright X. Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
