@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcheck.operators import star
 from starcheck.operators.scd2 import customer_dimension, product_dimension, ship_status_dimension
 from starcheck.plans.model import AS_OF, LOAD_CUTS, work_root
-from starcheck.plans.warehouse import STAR_SOURCES, STAR_TABLES, input_fingerprint, spec_of, star_of
+from starcheck.plans.warehouse import STAR_SOURCES, STAR_TABLES, input_fingerprint, spec_of
 from starcheck.session import cut_lineage
 from starcheck.sources.changes import ChangedTables
 from starcheck.sources.schemas import BIGINT, STRING, raw_schema, schema
@@ -47,32 +47,40 @@ def apply_load(kept: ChangedTables, static: dict[str, DataFrame], arrived: dict[
         keys, *moved[table] = kept.change(table, load, rows, touched)
         return keys
 
+    builds = {
+        "customer_feed": ("dim_customer", lambda feed: customer_dimension(feed, as_of)),
+        "product_feed": ("dim_product", product_dimension),
+        "stg_shipping_history": ("dim_ship_status", ship_status_dimension),
+    }
+    orders, lines = static["stg_order"], static["stg_order_line"]
     if load == 1:
-        tables = star_of(static | held | {"stg_shipping": held["stg_shipping_history"]}, as_of)
-        for table in STAR_TABLES:
-            change(table, tables[table])
+        # Later tables are built from the written ones, so that none is computed twice.
+        change("dim_country", star.dim_country(static["country_ref"]))
+        for feed, (table, build) in builds.items():
+            change(table, build(held[feed]))
+        status = kept.read("dim_ship_status")
+        resolved = cut_lineage(star.resolve_orders(orders, kept.read("dim_customer"), static["stg_customer"], status))
+        change("fact_sales", star.fact_from_resolved(resolved))
+        change("fact_sales_rejects", star.fact_rejects_from_resolved(orders, resolved))
+        resolved = cut_lineage(star.resolve_lines(lines, kept.read("fact_sales"), kept.read("dim_product")))
+        change("bridge_order_product", star.bridge_from_resolved(resolved))
+        change("bridge_rejects", star.bridge_rejects_from_resolved(resolved))
     else:
-        builds = {
-            "customer_feed": ("dim_customer", lambda feed: customer_dimension(feed, as_of)),
-            "product_feed": ("dim_product", product_dimension),
-            "stg_shipping_history": ("dim_ship_status", ship_status_dimension),
-        }
         changed = {}
         for feed, (table, build) in builds.items():
             key = ARRIVING[feed]
-            touched = arrived[feed].where(F.col(key).isNotNull()).select(key).distinct()
-            changed[table] = change(table, build(held[feed].join(touched, key, "left_semi")), touched)
+            touched = cut_lineage(arrived[feed].where(F.col(key).isNotNull()).select(key).distinct())
+            rebuilt = cut_lineage(build(held[feed].join(touched, key, "left_semi")))
+            changed[table] = change(table, rebuilt, touched)
         # Orders of changed customers may find another version, orders with changed shipments another status.
-        orders = static["stg_order"]
         bought = orders.join(changed["dim_customer"], "Customer_ID", "left_semi").select("Order_ID")
         again = cut_lineage(bought.unionByName(changed["dim_ship_status"]).where("Order_ID IS NOT NULL").distinct())
-        orders = orders.join(again, "Order_ID", "left_semi")
+        orders = cut_lineage(orders.join(again, "Order_ID", "left_semi"))
         status = kept.read("dim_ship_status").join(again, "Order_ID", "left_semi")
         resolved = cut_lineage(star.resolve_orders(orders, kept.read("dim_customer"), static["stg_customer"], status))
         change("fact_sales", star.fact_from_resolved(resolved), again)
         # An order enters or leaves the fact exactly when its rejected rows change.
         entered = change("fact_sales_rejects", star.fact_rejects_from_resolved(orders, resolved), again)
-        lines = static["stg_order_line"]
         bought = lines.join(changed["dim_product"], "Product_ID", "left_semi").select("Order_ID")
         again = cut_lineage(bought.unionByName(entered).where("Order_ID IS NOT NULL").distinct())
         lines = lines.join(again, "Order_ID", "left_semi")

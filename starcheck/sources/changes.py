@@ -61,6 +61,10 @@ class ChangedTables:
         those keys are written.
         """
         key, columns = self.keys[table], self.schemas[table].fieldNames()
+        if self.finished == 0:
+            # Nothing is held yet, so every row is new.
+            self._write(table, load, rows.select(*columns, F.lit(False).alias("_gone")), key)
+            return self._stored(table, load).select(key).distinct(), self.pending[table][1], 0
         old = self.read(table)
         if touched is not None:
             old = old.join(touched, key, "left_semi")
@@ -68,14 +72,10 @@ class ChangedTables:
         changed = cut_lineage(signed.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n <> 0"))
         n = changed.agg(F.sum(F.greatest("_n", F.lit(0))), F.sum(F.greatest(-F.col("_n"), F.lit(0)))).first()
         keys = changed.select(key).distinct()
-        if self.finished == 0:
-            new = rows.select(*columns, F.lit(False).alias("_gone"))
-        else:
+        if n[0] or n[1]:
             new = rows.select(*columns).join(keys, key, "left_semi").withColumn("_gone", F.lit(False))
             gone = keys.join(rows.select(key), key, "left_anti").withColumn("_gone", F.lit(True))
-            new = new.unionByName(gone, allowMissingColumns=True)
-        if n[0] or n[1] or self.finished == 0:
-            self._write(table, load, new, key)
+            self._write(table, load, new.unionByName(gone, allowMissingColumns=True), key)
         return keys, n[0] or 0, n[1] or 0
 
     def _write(self, table: str, load: int, rows: DataFrame, key: str | None = None) -> None:

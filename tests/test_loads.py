@@ -65,3 +65,15 @@ def test_a_load_leaves_earlier_files_alone_and_writes_only_changed_keys(spark, w
     own = spark.read.parquet(kept.paths["dim_customer", 2])
     assert own.select("Customer_ID").distinct().count() == 1 and own.where("Is_Current").first().Last_Name == "Made-up"
     assert ("dim_product", 2) not in kept.paths and ("dim_ship_status", 2) not in kept.paths
+
+
+def test_the_first_load_stores_its_rows_once(spark, work_dir, monkeypatch):
+    copies = []
+    monkeypatch.setattr(changes, "cut_lineage", lambda rows: copies.append(rows) or rows)
+    schema = "k LONG, v STRING"
+    kept = changes.ChangedTables(changes.Warehouse(spark, work_dir), {"t": "k"}, {"t": spark.createDataFrame([], schema).schema})
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], schema)
+    keys, added, removed = kept.change("t", 1, rows)
+    assert (added, removed, copies) == (3, 0, []) and {r.k for r in keys.collect()} == {1, None}
+    kept.publish(1)
+    assert kept.read("t").exceptAll(rows).isEmpty() and kept.read("t").count() == 3
