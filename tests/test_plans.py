@@ -5,10 +5,12 @@ import re
 from pyspark.sql import functions as F
 
 from starcheck.operators import profile as prof
+from starcheck.operators.scd2 import ship_status_dimension
 from starcheck.operators.suite import run_checks
 from starcheck.plans import profiling, quality, warehouse
 from starcheck.plans.model import RUN_TS, sales_suite
-from starcheck.sources.staging import read_all
+from starcheck.session import stored
+from starcheck.sources.staging import read_all, read_raw
 from tests.conftest import data_dir
 
 
@@ -72,3 +74,14 @@ def test_filters_reach_the_scan(spark):
     text = plan(df)
     assert "PushedFilters: [IsNotNull(Amount), LessThanOrEqual(Amount" in text
     assert "ReadSchema: struct<Order_ID:bigint,Amount:decimal(38,9)>" in text
+
+
+def test_an_orders_shipments_are_shuffled_once(spark):
+    history = ship_status_dimension(read_raw(spark, data_dir("odd"), "stg_shipping"))
+    assert plan(history).count("Exchange hashpartitioning") == 1
+
+
+def test_a_stored_table_is_broadcast_by_its_known_size(spark):
+    few = stored(spark.range(100000).where("id % 1000 = 0"))
+    assert few.count() == 100
+    assert "BroadcastExchange" in plan(spark.range(10**9).join(few, "id", "left_semi"))
