@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcheck.operators.rules import COUNTERS, verdict
 from starcheck.operators.scd2 import customer_dimension, ship_status_dimension
@@ -110,42 +111,44 @@ def order_quality_result(spark: SparkSession, state: str) -> DataFrame:
 
 # -- histories ---------------------------------------------------------------------
 RETAINED_BUCKETS = 64
+ROWS_IN_TASK = 500_000
 
 
 def _history_stream(spark, source_dir, table, key, build, spec_name, name, source_path, state_dir, work_dir, mft):
     """Maintain a history dimension from a stream of feed rows, rebuilding only the keys each batch touches.
 
-    Feed rows are retained by key-hash bucket and batch id.  A batch reads
-    back only the buckets its keys fall in, rebuilds the touched keys from
-    their retained rows and its own, and writes just those keys' versions
-    as its delta.  The dimension is, per key, the versions of the latest
-    delta holding that key.  A batch run again after a failure replaces its
-    own delta and retained rows, so nothing is applied twice.
+    Feed rows are retained by key-hash bucket and batch id.  A batch first retains its own
+    rows and then reads back only the buckets its keys fall in, rebuilds the touched keys
+    from all their rows, and writes just those keys' versions as its delta.  The dimension
+    is, per key, the versions of the latest delta holding that key.  A batch run again after
+    a failure replaces its own delta and retained rows, so nothing is applied twice.
+
+    A stream's partitions aren't adapted to the data while it runs, so each batch sets their
+    number by its rows: a task's memory stays the same however much arrives at once.
     """
     state = _state_root(spark, name, work_dir, state_dir)
     spec = SPEC_BY_NAME[spec_name]
-    schema = RAW_SCHEMAS[table]
+    fields = RAW_SCHEMAS[table].fields
+    held_schema = T.StructType([*fields, T.StructField("_bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
     retained_path, deltas_path = f"{state}/retained", f"{state}/deltas"
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(RETAINED_BUCKETS))
-    probe = Warehouse(spark, state)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*schema.fieldNames())
-        rows = batch
-        if probe.exists(retained_path):
-            # The touched buckets: at most RETAINED_BUCKETS values reach the driver.
-            touched = [r._bucket for r in batch.select(bucket.alias("_bucket")).distinct().collect()]
-            retained = (
-                spark.read.parquet(retained_path)
-                .where(F.col("_bucket").isin(touched) & (F.col("batch_id") != batch_id))
-                .select(*schema.fieldNames())
-            )
-            rows = retained.unionByName(batch)
-        keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
-        build(rows.join(keys, key, "left_semi")).write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
-        batch.withColumn("_bucket", bucket).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_bucket", "batch_id").parquet(retained_path)
+        batch.select(*[f.name for f in fields], bucket.alias("_bucket"), F.lit(batch_id).alias("batch_id")).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "batch_id").parquet(retained_path)
+        session = batch.sparkSession
+        held = session.read.schema(held_schema).parquet(retained_path)
+        own = held.where(F.col("batch_id") == batch_id)
+        # The touched buckets: at most RETAINED_BUCKETS values reach the driver.
+        touched = [r._bucket for r in own.select("_bucket").distinct().collect()]
+        rows = held.where(F.col("_bucket").isin(touched))
+        session.conf.set("spark.sql.shuffle.partitions", max(least, rows.count() // ROWS_IN_TASK + 1))
+        if rows.where(F.col("batch_id") != batch_id).take(1):
+            rows = rows.join(own.where(F.col(key).isNotNull()).select(key).distinct(), key, "left_semi")
+        rows = rows.select(*[f.name for f in fields])
+        build(rows).write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
 
     src = source_path or table_path(source_dir, table)
     run_stream(read_stream(spark, src, table, mft), handle, f"{state}/_checkpoint")
@@ -158,8 +161,10 @@ def current_history(spark: SparkSession, deltas_path: str, key: str, spec) -> Da
     if not Warehouse(spark, deltas_path).exists(deltas_path):
         return spark.createDataFrame([], spec.struct())
     held = spark.read.parquet(deltas_path)
-    latest = held.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return held.join(latest, [key, "batch_id"], "left_semi").select(
+    if len(held.select("batch_id").distinct().take(2)) > 1:
+        latest = held.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+        held = held.join(latest, [key, "batch_id"], "left_semi")
+    return held.select(
         *[F.col(f.name).cast(f.dataType) for f in spec.struct().fields]
     ).select(*columns)
 

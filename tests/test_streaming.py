@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from starcheck import streaming
 from starcheck.plans import quality, warehouse
 from starcheck.sources.staging import read_raw
+from starcheck.streaming import jobs
 from tests.compare import diff, spark_rows
 from tests.conftest import data_dir
 
@@ -87,3 +88,18 @@ def test_daily_sales_without_valid_orders_are_empty(spark, tmp_path):
     read_raw(spark, source, "stg_order").withColumn("Order_ID", F.lit(None).cast("long")).write.parquet(landing)
     out = streaming.daily_sales_by_country_stream(spark, source, source_path=landing, state_dir=str(tmp_path / "state"))
     assert out.columns == ["order_day", "Country_ISO", "order_rows", "amount"] and out.count() == 0
+
+
+def test_a_large_batch_is_spread_over_more_tasks(spark, tmp_path, monkeypatch):
+    source, partitions, build = data_dir("odd"), [], jobs.ship_status_dimension
+
+    def watched(rows):
+        partitions.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return build(rows)
+
+    monkeypatch.setattr(jobs, "ROWS_IN_TASK", 1000)
+    monkeypatch.setattr(jobs, "ship_status_dimension", watched)
+    out = streaming.ship_status_stream(spark, source, state_dir=str(tmp_path / "state"))
+    rows = read_raw(spark, source, "stg_shipping").count()
+    assert partitions == [rows // 1000 + 1]
+    _same(out, warehouse.star_frames(spark, source)["dim_ship_status"])
