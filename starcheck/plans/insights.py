@@ -102,7 +102,7 @@ def report_restatement(spark: SparkSession, source_dir: str, as_of=AS_OF, cut1=C
     def sales(until) -> DataFrame:
         known = tables | {t: tables[t].where(F.col("Load_Date") <= F.lit(until)) for t in arriving}
         known["stg_shipping"] = known["stg_shipping_history"].drop("Load_Date")
-        found = grouped_sales(star_of(known, as_of))
+        found = grouped_sales(star_of(known, as_of, described=True))
         return found.select(*GROUPS, *(F.col(m).cast(MONEY).alias(m) if m in ("total_amount", "total_cost") else m for m in MEASURES))
 
     return restated(sales(cut1), sales(cut2))

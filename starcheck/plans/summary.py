@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.operators.reports import age_band
+from starcheck.operators.star import DESCRIPTION
 from starcheck.plans.model import AS_OF
 from starcheck.plans.warehouse import built_star, on_star, publish_table
 from starcheck.sources.schemas import MONEY
@@ -31,16 +32,15 @@ def order_costs(bridge: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def grouped_sales(star: dict[str, DataFrame]) -> DataFrame:
-    """Orders, amount, quantity and cost by month, country, age band and status."""
-    ages = star["dim_customer"].select("Customer_SK", age_band(F.col("Under30_Flag")).alias("age_band"))
-    status = star["dim_ship_status"].select("ShipStatus_SK", "Status")
-    orders = (
-        star["fact_sales"]
-        .join(order_costs(star["bridge_order_product"], star["dim_product"]), "Order_ID", "left")
-        .join(ages, "Customer_SK", "left")
-        .join(status, "ShipStatus_SK", "left")
-        .withColumn("order_month", F.trunc(F.to_date("Order_Date"), "month"))
-    )
+    """Orders, amount, quantity and cost by month, country, age band and status.
+
+    Facts that don't hold their customer's age flag and their status already look them up.
+    """
+    orders = star["fact_sales"].join(order_costs(star["bridge_order_product"], star["dim_product"]), "Order_ID", "left")
+    if not set(DESCRIPTION) <= set(orders.columns):
+        orders = orders.join(star["dim_customer"].select("Customer_SK", "Under30_Flag"), "Customer_SK", "left")
+        orders = orders.join(star["dim_ship_status"].select("ShipStatus_SK", "Status"), "ShipStatus_SK", "left")
+    orders = orders.withColumn("age_band", age_band(F.col("Under30_Flag"))).withColumn("order_month", F.trunc(F.to_date("Order_Date"), "month"))
     return orders.groupBy(*GROUPS).agg(
         F.count("*").alias("orders"), F.sum("Amount").alias("total_amount"), *(F.sum(c).alias(c) for c in ("total_quantity", "total_cost"))
     )
