@@ -31,6 +31,8 @@ PREFIXES = (4, 5, 6)
 # With the coupling held at or below MAX_COUPLING, the influence of a word on one
 # this far away is below the precision of a double.
 REACH, MAX_COUPLING, SEGMENT = 48, 2.0, 208
+# Windows of tokens are fitted in blocks of this many, which bounds the memory for their features.
+WINDOWS = 1024
 
 
 @dataclass(frozen=True)
@@ -145,6 +147,14 @@ def _unrelated(runs_: list[Run]) -> list[np.ndarray]:
     return out
 
 
+def _add(counts: tuple[np.ndarray, np.ndarray], found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted features and the number of texts that hold each, with those of further texts."""
+    keys, at = np.unique(np.concatenate([counts[0], *found]), return_inverse=True)
+    n = np.bincount(at, minlength=len(keys))
+    n[at[: len(counts[0])]] += counts[1] - 1
+    return keys, n
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, ratio: float = 20.0) -> Tagger:
     """Fit a tagger to labelled texts.
 
@@ -157,19 +167,22 @@ def fit(texts: pa.Array, toxic: np.ndarray, ratio: float = 20.0) -> Tagger:
         share = np.clip(n_toxic / max(1, len(toxic)), 1e-9, 1 - 1e-9)
         return Tagger(document=np.array([np.log(share / (1 - share)), 0.0, 0.0]))
     all_runs = list(runs(_lower(texts), PUNCTUATION))
-    held: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    # Features are counted run by run, so that only distinct ones are held.
+    counts = {kind: (np.empty(0, np.uint64), np.empty(0, np.int64)) for kind in (True, False)}
+    unrelated = {True: 0, False: 0}
     for run, fresh in zip(all_runs, _unrelated(all_runs), strict=True):
         features = token_features(run)
-        for i in np.flatnonzero(fresh):
-            held[bool(toxic[run.begin + i])].append(np.unique(features[run.first[i] : run.first[i + 1]]))
-    in_toxic, n = np.unique(np.concatenate([*held[True], np.empty(0, np.uint64)]), return_counts=True)
-    in_clean, m = np.unique(np.concatenate([*held[False], np.empty(0, np.uint64)]), return_counts=True)
+        for kind in counts:
+            own = np.flatnonzero(fresh & (toxic[run.begin : run.begin + len(run)] == kind))
+            counts[kind] = _add(counts[kind], [np.unique(features[run.first[i] : run.first[i + 1]]) for i in own])
+            unrelated[kind] += len(own)
+    (in_toxic, n), (in_clean, m) = counts[True], counts[False]
     clean = np.zeros(len(in_toxic))
     if len(in_clean):
         at = np.minimum(np.searchsorted(in_clean, in_toxic), len(in_clean) - 1)
         clean = np.where(in_clean[at] == in_toxic, m[at], 0)
-    odds = (n + 0.5) / (len(held[True]) + 1) / ((clean + 0.5) / (len(held[False]) + 1))
-    share = len(held[True]) / max(1, len(held[True]) + len(held[False]))
+    odds = (n + 0.5) / (unrelated[True] + 1) / ((clean + 0.5) / (unrelated[False] + 1))
+    share = unrelated[True] / max(1, sum(unrelated.values()))
     surprise = n * np.log(n / ((n + clean) * share)) + clean * np.log(np.maximum(clean, 1) / ((n + clean) * (1 - share)))
     telling = (odds >= 2) & (surprise >= np.log(len(in_toxic) + 1) + 2)
     keys, marks = in_toxic[telling], (odds >= ratio)[telling]
@@ -187,7 +200,7 @@ def _fit_chain(all_runs: list[Run], toxic: np.ndarray, keys: np.ndarray, marks:
     for run in all_runs:
         features = token_features(run)
         at = np.minimum(np.searchsorted(keys, features), len(keys) - 1)
-        known = np.where(keys[at] == features, at, absent)
+        known = np.where(keys[at] == features, at, absent).astype(np.int32)
         marked = np.append(marks, False)[known].any(1) & toxic[run.begin + run.text_of_word]
         for i in np.flatnonzero(run.counts >= width):
             own = run.first[i] + np.flatnonzero(marked[run.first[i] : run.first[i + 1]])
@@ -196,25 +209,32 @@ def _fit_chain(all_runs: list[Run], toxic: np.ndarray, keys: np.ndarray, marks:
                 continue
             for centre in rng.permutation(centres)[:per_text]:
                 begin = min(max(int(centre) - int(rng.integers(width)), run.first[i]), run.first[i + 1] - width)
-                windows.append(known[begin : begin + width])
-                labels.append(marked[begin : begin + width])
+                # Copies, because a view would keep the features of the whole run.
+                windows.append(known[begin : begin + width].copy())
+                labels.append(marked[begin : begin + width].copy())
     tagger = Tagger(keys, np.zeros(len(keys)))
     if not windows:
         return Tagger()
     known, y = np.stack(windows), np.stack(labels).astype(float)
+    del windows, labels
+    blocks = [slice(i, i + WINDOWS) for i in range(0, len(known), WINDOWS)]
     # Features are hidden at random, all but one of a token, so that each learns to
     # tell by itself: a prefix must do for words that no sample holds.
-    chance = np.where(known < absent, rng.random(known.shape), 0.0)
-    known = np.where((chance > 0.5) | (chance == chance.max(-1, keepdims=True)), known, absent)
+    for block in blocks:
+        chance = np.where(known[block] < absent, rng.random(known[block].shape), 0.0)
+        known[block] = np.where((chance > 0.5) | (chance == chance.max(-1, keepdims=True)), known[block], absent)
     begins = np.zeros(y.shape, bool)
     begins[:, 0] = True
     theta, momentum, scale = np.zeros(len(keys) + 3), 0.0, 0.0  # weights, absent, bias, coupling
     theta[-2] = -4.0
     for step in range(1, steps + 1):
-        emission = np.append(theta[: len(keys)], 0.0)[known].sum(2) + theta[-2]
+        weights = np.append(theta[: len(keys)], 0.0)
+        emission = np.concatenate([weights[known[block]].sum(2) for block in blocks]) + theta[-2]
         p = chain(emission.ravel(), begins.ravel(), theta[-1]).reshape(y.shape)
         gradient = np.zeros_like(theta)
-        gradient[: len(keys) + 1] = np.bincount(known.ravel(), np.repeat((y - p).ravel(), known.shape[2]), len(keys) + 1)
+        for block in blocks:
+            missed = np.repeat((y[block] - p[block]).ravel(), known.shape[2])
+            gradient[: len(keys) + 1] += np.bincount(known[block].ravel(), missed, len(keys) + 1)
         gradient[-2] = (y - p).sum()
         gradient[-1] = (y[:, 1:] * y[:, :-1] - p[:, 1:] * p[:, :-1]).sum()  # neighbours taken as independent given p
         gradient = gradient / len(y) - 1e-5 * theta

@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -310,3 +312,16 @@ def test_empty_tables_give_empty_results(none):
         pieces.encode(none, table),
     ):
         assert result.count() == 0
+
+
+def test_fitting_toxic_words_takes_little_memory():
+    # Made-up texts of 40 words each; "vilest" marks the toxic ones.
+    rng = np.random.default_rng(1)
+    words = np.array([f"word{i}" for i in range(5000)])
+    toxic = np.arange(12000) % 4 == 0
+    texts = pa.array([" ".join([*rng.choice(words, 40), "vilest" if t else "mild"]) for t in toxic])
+    tracemalloc.start()
+    tagger = toxicity.fit(texts, toxic)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(tagger.keys) and peak < 220e6, peak
